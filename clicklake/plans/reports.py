@@ -70,3 +70,117 @@ def top_modules_per_page(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_event_volume(spark: SparkSession, root: str) -> DataFrame:
     return metrics.daily_event_volume(facts(spark, root))
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them) stating
+# independently what each report returns.  The tests compare every job with
+# its statement here.
+
+_FACT_CTR_JOIN = """
+SELECT e.{sel}, CAST(a.actions AS DOUBLE) / NULLIF(e.exposures, 0) AS ctr
+FROM (SELECT {dims}, count(DISTINCT unique_id) AS exposures
+      FROM ctr_facts WHERE event_type = 'exposure' GROUP BY {dims}) e
+LEFT JOIN (SELECT {dims}, count(DISTINCT unique_id) AS actions
+      FROM ctr_facts WHERE event_type = 'action' GROUP BY {dims}) a
+ON {on}
+"""
+
+
+def _ctr_join_sql(dims: list[str]) -> str:
+    return _FACT_CTR_JOIN.format(
+        sel=", e.".join(dims),
+        dims=", ".join(dims),
+        on=" AND ".join(f"e.{d} = a.{d}" for d in dims),
+    )
+
+
+CTR_BY_PAGE_MODULE_SQL = _ctr_join_sql(["page", "module"])
+CTR_BY_PAGE_MODULE_ITEM_SQL = _ctr_join_sql(["page", "module", "item"])
+CTR_BY_DAY_PAGE_MODULE_SQL = _ctr_join_sql(["event_date", "page", "module"])
+
+EXPOSURE_COUNTS_SQL = """
+SELECT page, module, count(DISTINCT unique_id) AS exposures
+FROM ctr_facts WHERE event_type = 'exposure' GROUP BY page, module
+"""
+
+ACTION_COUNTS_SQL = """
+SELECT page, module, count(DISTINCT unique_id) AS actions
+FROM ctr_facts WHERE event_type = 'action' GROUP BY page, module
+"""
+
+_READOUT = """
+SELECT {dims}, exposures, actions, CAST(actions AS DOUBLE) / NULLIF(exposures, 0) AS ctr
+FROM (SELECT {dims},
+             count(DISTINCT CASE WHEN event_type = 'exposure' THEN unique_id END) AS exposures,
+             count(DISTINCT CASE WHEN event_type = 'action' THEN unique_id END) AS actions
+      FROM ctr_facts GROUP BY {dims}) g
+"""
+CTR_BY_EXPERIMENT_GROUP_SQL = _READOUT.format(dims="exp_id, exp_group_id")
+CTR_BY_PLATFORM_COUNTRY_SQL = _READOUT.format(dims="platform, ip_country_code")
+CTR_BY_LIST_POSITION_SQL = _READOUT.format(dims="module, module_list_index")
+
+EXPERIMENT_ARM_COUNTS_SQL = """
+SELECT arm, count(DISTINCT unique_id) AS events
+FROM (SELECT unique_id,
+             CASE WHEN exp_id = 12 AND exp_group_id = 34 THEN 'treatment'
+                  WHEN exp_id = 12 AND exp_group_id = -1 THEN 'control'
+                  WHEN exp_id IS NOT NULL AND exp_id <> 12 THEN 'others' END AS arm
+      FROM ctr_facts) t
+GROUP BY arm
+"""
+
+AB_TEST_CTR_SIGNIFICANCE_SQL = """
+WITH arms AS (
+  SELECT page, module, CASE WHEN exp_group_id = 34 THEN 't' ELSE 'c' END AS arm,
+         count(DISTINCT CASE WHEN event_type = 'exposure' THEN unique_id END) AS n,
+         count(DISTINCT CASE WHEN event_type = 'action' THEN unique_id END) AS a
+  FROM ctr_facts WHERE exp_id = 12 AND exp_group_id IN (34, -1)
+  GROUP BY page, module, arm),
+w AS (
+  SELECT t.page, t.module, t.n AS n_t, t.a AS a_t, c.n AS n_c, c.a AS a_c
+  FROM arms t JOIN arms c
+    ON t.page IS NOT DISTINCT FROM c.page AND t.module IS NOT DISTINCT FROM c.module
+  WHERE t.arm = 't' AND c.arm = 'c' AND t.n > 0 AND c.n > 0),
+p AS (
+  SELECT *, CAST(a_t AS DOUBLE) / n_t AS p_t, CAST(a_c AS DOUBLE) / n_c AS p_c,
+         CAST(a_t + a_c AS DOUBLE) / (n_t + n_c) AS pooled FROM w)
+SELECT page, module, n_t, a_t, n_c, a_c, p_t, p_c,
+       CASE WHEN pooled > 0 AND pooled < 1
+            THEN (p_t - p_c) / sqrt(pooled * (1 - pooled) * (1.0 / n_t + 1.0 / n_c)) END AS z
+FROM p
+"""
+
+EXPERIMENT_SAMPLE_RATIO_SQL = """
+WITH g AS (
+  SELECT exp_id, exp_group_id, count(DISTINCT device_id) AS devices
+  FROM ctr_facts WHERE exp_id IS NOT NULL AND device_id IS NOT NULL
+  GROUP BY exp_id, exp_group_id)
+SELECT exp_id, exp_group_id, devices,
+       CAST(devices AS DOUBLE) / sum(devices) OVER (PARTITION BY exp_id) AS share
+FROM g
+"""
+
+EXPERIMENT_OVERLAP_SQL = """
+WITH k AS (SELECT DISTINCT unique_id, exp_id FROM ctr_facts
+           WHERE unique_id IS NOT NULL AND exp_id IS NOT NULL)
+SELECT a.exp_id AS exp_a, b.exp_id AS exp_b, count(*) AS events
+FROM k a JOIN k b ON a.unique_id = b.unique_id AND a.exp_id < b.exp_id
+GROUP BY a.exp_id, b.exp_id
+"""
+
+TOP_MODULES_PER_PAGE_SQL = """
+WITH c AS (
+  SELECT page, module, count(DISTINCT unique_id) AS exposures
+  FROM ctr_facts
+  WHERE event_type = 'exposure' AND page IS NOT NULL AND module IS NOT NULL
+  GROUP BY page, module HAVING count(DISTINCT unique_id) > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY page ORDER BY exposures DESC, module ASC) AS rank
+      FROM c)
+SELECT page, CAST(rank AS INTEGER) AS rank, module, exposures FROM r WHERE rank <= 3
+"""
+
+DAILY_EVENT_VOLUME_SQL = """
+SELECT event_date, event_type, count(*) AS fact_rows,
+       count(DISTINCT unique_id) AS events, count(DISTINCT device_id) AS devices
+FROM ctr_facts GROUP BY event_date, event_type
+"""
