@@ -184,3 +184,21 @@ SELECT event_date, event_type, count(*) AS fact_rows,
        count(DISTINCT unique_id) AS events, count(DISTINCT device_id) AS devices
 FROM ctr_facts GROUP BY event_date, event_type
 """
+
+
+def approx_exposure_counts(spark: SparkSession, root: str) -> DataFrame:
+    from clicklake.operators import sketches
+
+    return sketches.approx_exposure_counts(facts(spark, root))
+
+
+def approx_ctr_by_page_module(spark: SparkSession, root: str) -> DataFrame:
+    from clicklake.operators import sketches
+
+    return sketches.approx_ctr_by_page_module(facts(spark, root))
+
+
+def sample_ctr_facts(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    from clicklake.operators import sketches
+
+    return sketches.sample_facts(facts(spark, root), fraction, seed)
