@@ -52,37 +52,76 @@ def json_type_name(v: Column) -> Column:
     )
 
 
+def is_container(v: Column) -> Column:
+    """True for a JSON object or array."""
+    return F.coalesce(variant_kind(v).rlike("^(OBJECT|ARRAY)"), _FALSE)
+
+
+def as_object(v: Column, probe_field: str = "_") -> Column:
+    """``v`` when it is a JSON object, else NULL.  The cast to a one-field
+    struct succeeds exactly for objects and does not walk the value."""
+    return F.when(F.try_variant_get(v, "$", f"struct<`{probe_field}`: variant>").isNotNull(), v)
+
+
 def _child(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
 
-def fits(v: Column, dtype: T.DataType) -> Column:
-    """True when the VARIANT value ``v`` can be stored as ``dtype``.
-
-    Missing values always fit (they become NULL).  Structs must be objects
-    whose declared fields fit (undeclared fields are ignored), arrays must be
-    arrays of fitting elements and maps objects of fitting values.
+def _has_string_leaf(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.StringType):
+        return True
+    if isinstance(dtype, T.StructType):
+        return any(_has_string_leaf(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return _has_string_leaf(dtype.elementType)
+    if isinstance(dtype, T.MapType):
+        return _has_string_leaf(dtype.valueType)
+    return False
+
+
+def _deep_container_in_strings(v: Column, dtype: T.DataType) -> Column:
+    """Variant-only check: an object or array where ``dtype`` wants a string."""
+    if isinstance(dtype, T.StringType):
+        return is_container(v)
+    if isinstance(dtype, T.StructType):
+        found = _FALSE
+        for f in dtype.fields:
+            if _has_string_leaf(f.dataType):
+                found = found | _deep_container_in_strings(_child(v, f.name), f.dataType)
+        return found
+    if isinstance(dtype, T.ArrayType):
+        elements = F.try_variant_get(v, "$", "array<variant>")
+        return F.coalesce(F.exists(elements, lambda e: _deep_container_in_strings(e, dtype.elementType)), _FALSE)
+    if isinstance(dtype, T.MapType):
+        values = F.map_values(F.try_variant_get(v, "$", "map<string,variant>"))
+        return F.coalesce(F.exists(values, lambda x: _deep_container_in_strings(x, dtype.valueType)), _FALSE)
+    return _FALSE
+
+
+def _looks_like_json_text(s: Column) -> Column:
+    return F.coalesce(s.startswith("{") | s.startswith("["), _FALSE)
+
+
+def container_in_string_field(typed: Column, v: Column, dtype: T.DataType) -> Column:
+    """True when a string field of ``dtype`` received an object or array.
+
+    Spark's JSON reader stores such a value as its JSON text instead of
+    failing, so it cannot be told apart from a genuine text value by the
+    typed result alone.  The typed text is used as a cheap filter — only a
+    value that starts with '{' or '[' is looked up in the parsed VARIANT
+    ``v`` — so ordinary rows pay one string comparison per text field.
     """
-    kind = variant_kind(v)
+    if isinstance(dtype, T.StringType):
+        return F.coalesce(F.when(_looks_like_json_text(typed), is_container(v)), _FALSE)
     if isinstance(dtype, T.StructType):
-        ok = is_object(v)
-        for field in dtype.fields:
-            ok = ok & fits(_child(v, field.name), field.dataType)
-    elif isinstance(dtype, T.ArrayType):
-        elements = F.variant_get(v, "$", "array<variant>")
-        ok = is_array(v) & F.forall(elements, lambda e: fits(e, dtype.elementType))
-    elif isinstance(dtype, T.MapType):
-        values = F.map_values(F.variant_get(v, "$", "map<string,variant>"))
-        ok = is_object(v) & F.forall(values, lambda x: fits(x, dtype.valueType))
-    elif isinstance(dtype, T.StringType):
-        ok = ~(kind.startswith("OBJECT") | kind.startswith("ARRAY"))
-    elif isinstance(dtype, T.BooleanType):
-        ok = kind == "BOOLEAN"
-    elif isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        in_range = F.try_variant_get(v, "$", dtype.simpleString()).isNotNull()
-        ok = kind.isin(_INTEGRAL_KINDS) & in_range
-    elif isinstance(dtype, (T.DoubleType, T.FloatType)):
-        ok = kind.isin(_INTEGRAL_KINDS + ["DOUBLE", "FLOAT"]) | kind.startswith("DECIMAL")
-    else:
-        raise TypeError(f"no JSON type rule for {dtype.simpleString()}")
-    return is_missing(v) | F.coalesce(ok, _FALSE)
+        found = _FALSE
+        for f in dtype.fields:
+            if _has_string_leaf(f.dataType):
+                found = found | container_in_string_field(typed[f.name], _child(v, f.name), f.dataType)
+        return found
+    if isinstance(dtype, T.MapType) and isinstance(dtype.valueType, T.StringType):
+        suspicious = F.exists(F.map_values(typed), _looks_like_json_text)
+        return F.coalesce(F.when(suspicious, _deep_container_in_strings(v, dtype)), _FALSE)
+    if _has_string_leaf(dtype):
+        return _deep_container_in_strings(v, dtype)
+    return _FALSE
