@@ -6,6 +6,7 @@ inference and a partition column such as ``event_date`` stays a string.
 
 from __future__ import annotations
 
+import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +32,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table as a streaming source: every file added under the
-    table's folder becomes input of the next micro-batch."""
-    reader = spark.readStream
-    schema = DECLARED.get(name) or spark.read.parquet(table_path(root, name)).schema
-    reader = reader.schema(schema)
+def stream_table(
+    spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The same table as a streaming source: every file added to the table
+    becomes input of the next micro-batch.  A table stored as one file is
+    watched through its folder with a file-name filter."""
+    path = table_path(root, name)
+    schema = DECLARED.get(name) or spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(root, name))
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
+    return reader.parquet(path)
