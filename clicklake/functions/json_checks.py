@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _INTEGRAL_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
-_FALSE = F.lit(False)
+
+
+def _false() -> Column:
+    return F.lit(False)
 
 
 def variant_kind(v: Column) -> Column:
@@ -26,16 +29,16 @@ def variant_kind(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(variant_kind(v).startswith("OBJECT"), _FALSE)
+    return F.coalesce(variant_kind(v).startswith("OBJECT"), _false())
 
 
 def is_array(v: Column) -> Column:
-    return F.coalesce(variant_kind(v).startswith("ARRAY"), _FALSE)
+    return F.coalesce(variant_kind(v).startswith("ARRAY"), _false())
 
 
 def is_missing(v: Column) -> Column:
     """Absent (SQL NULL) or JSON null."""
-    return v.isNull() | F.coalesce(F.is_variant_null(v), _FALSE)
+    return v.isNull() | F.coalesce(F.is_variant_null(v), _false())
 
 
 def json_type_name(v: Column) -> Column:
@@ -54,7 +57,7 @@ def json_type_name(v: Column) -> Column:
 
 def is_container(v: Column) -> Column:
     """True for a JSON object or array."""
-    return F.coalesce(variant_kind(v).rlike("^(OBJECT|ARRAY)"), _FALSE)
+    return F.coalesce(variant_kind(v).rlike("^(OBJECT|ARRAY)"), _false())
 
 
 def as_object(v: Column, probe_field: str = "_") -> Column:
@@ -84,22 +87,22 @@ def _deep_container_in_strings(v: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return is_container(v)
     if isinstance(dtype, T.StructType):
-        found = _FALSE
+        found = _false()
         for f in dtype.fields:
             if _has_string_leaf(f.dataType):
                 found = found | _deep_container_in_strings(_child(v, f.name), f.dataType)
         return found
     if isinstance(dtype, T.ArrayType):
         elements = F.try_variant_get(v, "$", "array<variant>")
-        return F.coalesce(F.exists(elements, lambda e: _deep_container_in_strings(e, dtype.elementType)), _FALSE)
+        return F.coalesce(F.exists(elements, lambda e: _deep_container_in_strings(e, dtype.elementType)), _false())
     if isinstance(dtype, T.MapType):
         values = F.map_values(F.try_variant_get(v, "$", "map<string,variant>"))
-        return F.coalesce(F.exists(values, lambda x: _deep_container_in_strings(x, dtype.valueType)), _FALSE)
-    return _FALSE
+        return F.coalesce(F.exists(values, lambda x: _deep_container_in_strings(x, dtype.valueType)), _false())
+    return _false()
 
 
 def _looks_like_json_text(s: Column) -> Column:
-    return F.coalesce(s.startswith("{") | s.startswith("["), _FALSE)
+    return F.coalesce(s.startswith("{") | s.startswith("["), _false())
 
 
 def container_in_string_field(typed: Column, v: Column, dtype: T.DataType) -> Column:
@@ -112,16 +115,16 @@ def container_in_string_field(typed: Column, v: Column, dtype: T.DataType) -> Co
     ``v`` — so ordinary rows pay one string comparison per text field.
     """
     if isinstance(dtype, T.StringType):
-        return F.coalesce(F.when(_looks_like_json_text(typed), is_container(v)), _FALSE)
+        return F.coalesce(F.when(_looks_like_json_text(typed), is_container(v)), _false())
     if isinstance(dtype, T.StructType):
-        found = _FALSE
+        found = _false()
         for f in dtype.fields:
             if _has_string_leaf(f.dataType):
                 found = found | container_in_string_field(typed[f.name], _child(v, f.name), f.dataType)
         return found
     if isinstance(dtype, T.MapType) and isinstance(dtype.valueType, T.StringType):
         suspicious = F.exists(F.map_values(typed), _looks_like_json_text)
-        return F.coalesce(F.when(suspicious, _deep_container_in_strings(v, dtype)), _FALSE)
+        return F.coalesce(F.when(suspicious, _deep_container_in_strings(v, dtype)), _false())
     if _has_string_leaf(dtype):
         return _deep_container_in_strings(v, dtype)
-    return _FALSE
+    return _false()
