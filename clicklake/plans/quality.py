@@ -32,7 +32,9 @@ def quarantine_raw_lines(spark: SparkSession, root: str, out_root: str | None =
     bad.withColumn("event_date", normalize_folder_date(F.col("folder"))).write.mode("append").partitionBy(
         "reason", "event_date"
     ).parquet(out_root)
-    written = spark.read.parquet(out_root)
+    written = spark.read.schema(
+        "folder string, file_name string, line_no int, line string, reason string, event_date string"
+    ).parquet(out_root)
     return written.select(*RAW_KEYS, "reason", "line")
 
 

@@ -14,6 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklake import schemas
 from clicklake.operators import enrichment, ingest, topics
 from clicklake.session import new_work_dir
 from clicklake.sources.tables import read_table, stream_table
@@ -62,7 +63,7 @@ def stream_dedup_redelivered(spark: SparkSession, root: str) -> DataFrame:
     records = stream_table(spark, root, "event_stream").withWatermark("approximate_arrival_ts", "1 day")
     deduped = records.dropDuplicates(["shard_id", "sequence_number", "approximate_arrival_ts"])
     _file_sink(deduped, out, ckpt, "dedup")
-    return spark.read.parquet(out).select(
+    return spark.read.schema(schemas.EVENT_STREAM_DDL).parquet(out).select(
         "shard_id", "sequence_number", "partition_key", "approximate_arrival_ts", "data"
     )
 
@@ -97,13 +98,15 @@ def stream_replicate_alarms(spark: SparkSession, root: str, jdbc_url: str | None
 def stream_alarm_counts_per_minute(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _work(spark, "alarm-minutes")
     _complete_table(windows.alarm_counts_per_minute(stream_table(spark, root, "topic_records")), out, ckpt, "minutes")
-    return spark.read.parquet(out)
+    return spark.read.schema("window_start timestamp, records bigint, parsed bigint").parquet(out)
 
 
 def stream_late_event_counts(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _work(spark, "late-counts")
     _complete_table(windows.late_event_counts(stream_table(spark, root, "event_messages")), out, ckpt, "late")
-    return spark.read.parquet(out)
+    return spark.read.schema(
+        "event_date string, events bigint, late_events bigint, unknown bigint"
+    ).parquet(out)
 
 
 def stream_windowed_ctr(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +138,9 @@ def stream_session_windows(spark: SparkSession, root: str) -> DataFrame:
 def stream_dedup_events(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _work(spark, "dedup-events")
     _file_sink(windows.dedup_events(stream_table(spark, root, "event_messages")), out, ckpt, "dedup")
-    return spark.read.parquet(out).select("unique_id", "device_id", "event_type", "ts", "spm")
+    return spark.read.schema(
+        "unique_id string, device_id string, event_type string, ts bigint, spm string"
+    ).parquet(out)
 
 
 def stream_user_profile(spark: SparkSession, root: str) -> DataFrame:
