@@ -163,3 +163,83 @@ def profile_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "event_messages"), read_table(spark, root, "product_categories")
     )
     return profiles.upsert_profiles(spark, profiles.current_profiles(spark, out), new_counts, out, 1)
+
+
+# Reference SQL (DuckDB dialect) for the final results of the stream jobs,
+# computed over the whole tables at once.
+_UID = (
+    "md5(logger.device_id || event_type || CAST(event_common.timestamp AS VARCHAR) "
+    "|| event_common.spm)"
+)
+
+STREAM_LATE_EVENT_COUNTS_SQL = """
+SELECT event_date, count(*) AS events,
+       count(*) FILTER (WHERE logger.timestamp * 1000 - event_common.timestamp > 3600000000) AS late_events,
+       count(*) FILTER (WHERE logger.timestamp IS NULL OR event_common.timestamp IS NULL) AS unknown
+FROM event_messages GROUP BY event_date
+"""
+
+STREAM_WINDOWED_CTR_SQL = f"""
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, page, module, exposures, actions,
+       CAST(actions AS DOUBLE) / NULLIF(exposures, 0) AS ctr
+FROM (SELECT time_bucket(INTERVAL 1 HOUR, make_timestamp(event_common.timestamp)) AS window_start,
+             string_split(event_common.spm, '.')[1] AS page,
+             string_split(event_common.spm, '.')[2] AS module,
+             count(DISTINCT CASE WHEN event_type = 'exposure' THEN {_UID} END) AS exposures,
+             count(DISTINCT CASE WHEN event_type = 'action' THEN {_UID} END) AS actions
+      FROM event_messages WHERE event_common.timestamp IS NOT NULL GROUP BY 1, 2, 3) g
+"""
+
+STREAM_ACTIVE_DEVICES_SLIDING_SQL = """
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(DISTINCT device_id) AS devices
+FROM (SELECT time_bucket(INTERVAL 15 MINUTE, make_timestamp(event_common.timestamp))
+               - k * INTERVAL 15 MINUTE AS window_start,
+             logger.device_id AS device_id
+      FROM event_messages, UNNEST([0, 1, 2, 3]) AS s(k)
+      WHERE logger.device_id IS NOT NULL AND event_common.timestamp IS NOT NULL) t
+GROUP BY window_start
+"""
+
+STREAM_SESSION_WINDOWS_SQL = """
+WITH e AS (SELECT logger.device_id AS d, event_common.timestamp AS t FROM event_messages
+           WHERE logger.device_id IS NOT NULL AND event_common.timestamp IS NOT NULL),
+g AS (SELECT d, t, CASE WHEN t - lag(t) OVER (PARTITION BY d ORDER BY t) >= 1800000000
+                        THEN 1 ELSE 0 END AS brk FROM e),
+s AS (SELECT d, t, sum(brk) OVER (PARTITION BY d ORDER BY t RANGE UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT d AS device_id, make_timestamp(min(t)) AS session_start,
+       make_timestamp(max(t) + 1800000000) AS session_end, count(*) AS events
+FROM s GROUP BY d, sid
+"""
+
+STREAM_DEDUP_EVENTS_SQL = f"""
+SELECT DISTINCT {_UID} AS unique_id, logger.device_id AS device_id, event_type,
+       event_common.timestamp AS ts, event_common.spm AS spm
+FROM event_messages WHERE {_UID} IS NOT NULL
+"""
+
+STREAM_DEDUP_REDELIVERED_SQL = """
+SELECT DISTINCT shard_id, sequence_number, partition_key,
+       approximate_arrival_ts AT TIME ZONE 'UTC' AS approximate_arrival_ts, data
+FROM event_stream
+"""
+
+_PROFILE_COUNTS_SQL = """
+SELECT m.logger.uid AS uid, c.category_id, count(*) AS event_count,
+       max(m.event_common.timestamp) AS last_ts
+FROM event_messages m
+JOIN (SELECT DISTINCT object_id, category_id FROM product_categories
+      WHERE category_id IS NOT NULL) c ON m.module.object_id = c.object_id
+WHERE m.logger.uid IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_USER_PROFILE_SQL = _PROFILE_COUNTS_SQL
+
+PROFILE_UPSERT_MERGE_SQL = f"""
+WITH s AS (SELECT DISTINCT uid, category_id, event_count, last_ts FROM user_profiles),
+n AS ({_PROFILE_COUNTS_SQL})
+SELECT COALESCE(s.uid, n.uid) AS uid, COALESCE(s.category_id, n.category_id) AS category_id,
+       COALESCE(s.event_count, 0) + COALESCE(n.event_count, 0) AS event_count,
+       CASE WHEN s.last_ts IS NULL THEN n.last_ts WHEN n.last_ts IS NULL THEN s.last_ts
+            ELSE greatest(s.last_ts, n.last_ts) END AS last_ts
+FROM s FULL OUTER JOIN n ON s.uid = n.uid AND s.category_id = n.category_id
+"""

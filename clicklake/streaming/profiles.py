@@ -60,8 +60,14 @@ def start_profile_stream(
 
 def upsert_profiles(spark: SparkSession, stored: DataFrame, new_counts: DataFrame, store_root: str, batch_id: int) -> DataFrame:
     """Merge new counts into the stored profiles and write the changed keys
-    as change batch ``batch_id``; returns the current view."""
+    as change batch ``batch_id``; returns the current view.
+
+    A key changes when it has new counts, or when its stored count is NULL
+    (the merge defines the count as stored, NULL read as 0, plus new)."""
     merged = enrichment.merge_profiles(stored, new_counts)
-    changed = merged.join(new_counts.select("uid", "category_id"), ["uid", "category_id"], "left_semi")
+    touched = new_counts.select("uid", "category_id").unionByName(
+        stored.where(F.col("event_count").isNull()).select("uid", "category_id")
+    )
+    changed = merged.join(touched, ["uid", "category_id"], "left_semi")
     write_change_batch(changed, store_root, batch_id)
     return current_profiles(spark, store_root)

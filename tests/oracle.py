@@ -27,8 +27,12 @@ def _norm(v):
     return ("v", v)
 
 
+def _plain(x):
+    return bytes(x) if isinstance(x, bytearray) else x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is not None else "", str(x)) for x in row)
+    return tuple((x is None, str(_plain(x))) for x in row)
 
 
 def rows_equal(a: list[tuple], b: list[tuple], rel: float = 1e-9) -> tuple[bool, str]:
@@ -51,6 +55,6 @@ def rows_equal(a: list[tuple], b: list[tuple], rel: float = 1e-9) -> tuple[bool,
 def assert_matches(df, sql: str, tables_dir: str) -> None:
     cols, expected = duck_rows(sql, tables_dir)
     assert list(df.columns) == cols, (df.columns, cols)
-    got = [tuple(r) for r in df.collect()]
-    ok, why = rows_equal(got, [tuple(r) for r in expected])
+    got = [tuple(_plain(x) for x in r) for r in df.collect()]
+    ok, why = rows_equal(got, [tuple(_plain(x) for x in r) for r in expected])
     assert ok, why
