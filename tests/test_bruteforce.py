@@ -142,3 +142,85 @@ def test_alarm_minutes(spark, sf):
             parsed[minute] += 1
     got = {r.window_start: (r.records, r.parsed) for r in streams.stream_alarm_counts_per_minute(spark, root).collect()}
     assert got == {m: (n, parsed[m]) for m, n in want.items()}
+
+
+def _stream_outcome(data: bytes):
+    try:
+        text = bytes(data).decode("utf-8")
+    except UnicodeDecodeError:
+        return "processing-failed", None
+    out, m = B.outcome(text)
+    if out in ("empty", "bad_envelope", "no_message"):
+        return "processing-failed", None
+    if out in ("bad_payload", "bad_type"):
+        return "format-conversion-failed", None
+    return None, m
+
+
+@pytest.mark.parametrize("sf", SFS)
+def test_stream_ingest_and_errors(spark, sf):
+    root = data_dir(sf)
+    recs = read_table(spark, root, "event_stream").collect()
+    good, bad = Counter(), Counter()
+    for r in recs:
+        result, m = _stream_outcome(r.data)
+        day = r.approximate_arrival_ts.strftime("%Y-%m-%d")
+        if result is None:
+            good[B.summary(m, day)] += 1
+        else:
+            bad[(result, day, r.shard_id, r.sequence_number, bytes(r.data))] += 1
+    assert _bag(streams.stream_ingest_messages(spark, root).collect()) == good
+    assert _bag(streams.stream_error_routing(spark, root).collect()) == bad
+
+
+@pytest.mark.parametrize("sf", SFS)
+def test_reconciliation_and_union(spark, sf):
+    root = data_dir(sf)
+    batch_ids, stream_ids = {}, {}
+    union = Counter()
+    for r in read_table(spark, root, "raw_log_lines").collect():
+        out, m = B.outcome(r.line)
+        if out == "ok":
+            day = r.folder.replace("/", "-")
+            union[B.summary(m, day)] += 1
+            rid = (m.get("logger") or {}).get("request_id")
+            if rid is not None:
+                batch_ids.setdefault(day, set()).add(rid)
+    for r in read_table(spark, root, "event_stream").collect():
+        result, m = _stream_outcome(r.data)
+        if result is None:
+            day = r.approximate_arrival_ts.strftime("%Y-%m-%d")
+            union[B.summary(m, day)] += 1
+            rid = (m.get("logger") or {}).get("request_id")
+            if rid is not None:
+                stream_ids.setdefault(day, set()).add(rid)
+    days = set(batch_ids) | set(stream_ids)
+    want = {d: (len(batch_ids.get(d, ())), len(stream_ids.get(d, ())),
+                len(batch_ids.get(d, set()) & stream_ids.get(d, set()))) for d in days}
+    got = {r.event_date: (r.batch_events, r.stream_events, r.in_both)
+           for r in quality.batch_stream_reconciliation(spark, root).collect()}
+    assert got == want
+    assert _bag(quality.union_batch_stream_messages(spark, root).collect()) == union
+
+
+def test_experiment_map_rows(spark):
+    root = data_dir("sf0.01")
+    from clicklake.plans import events
+
+    want = Counter()
+    for r in read_table(spark, root, "event_messages").collect():
+        exps = r.event_common.experiments if r.event_common else None
+        m = None
+        if exps is not None:
+            m = {}
+            for e in exps:
+                if e is not None and e.experiment_id is not None:
+                    m[e.experiment_id] = e.group_id
+        want[(r.logger.request_id if r.logger else None, r.logger.device_id if r.logger else None,
+              r.event_common.timestamp if r.event_common else None,
+              tuple(sorted(m.items())) if m is not None else None)] += 1
+    got = Counter(
+        (r.request_id, r.device_id, r.ts, tuple(sorted(r.experiments.items())) if r.experiments is not None else None)
+        for r in events.experiment_assignment_map(spark, root).collect()
+    )
+    assert got == want
