@@ -186,3 +186,12 @@ SELECT oc.category_id, count(*) AS orders, CAST(sum(o.gmv) AS BIGINT) AS gmv
 FROM orders o LEFT JOIN order_cats oc ON o.okey = oc.okey
 GROUP BY oc.category_id
 """
+
+
+def click_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train the exposure -> action model and return every exposure scored."""
+    from clicklake.operators import model
+
+    examples = model.exposure_examples(read_table(spark, root, "ctr_facts"), messages(spark, root))
+    _, scored = model.train_and_score(examples)
+    return scored
