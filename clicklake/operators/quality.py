@@ -1,5 +1,5 @@
 """Raw-input health: payload extraction, quarantine, outcome counts, the
-field survey of payloads, and batch-versus-stream reconciliation."""
+field inventory of payloads, and batch-versus-stream reconciliation."""
 
 from __future__ import annotations
 

@@ -83,7 +83,7 @@ def page_transition_rank(spark: SparkSession, root: str) -> DataFrame:
     return graphs.page_rank(messages(spark, root))
 
 
-# Reference SQL (DuckDB dialect, tables as views named after them).  ``||``
+# Expected-result SQL (DuckDB dialect, tables as views named after them).  ``||``
 # propagates NULL, like the identity hash's concatenation.
 
 _UID = (

@@ -1,5 +1,5 @@
 """Raw-input jobs: payload extraction, quarantine, health report, field
-survey, batch-vs-stream reconciliation and the union of both layers."""
+inventory, batch-vs-stream reconciliation and the union of both layers."""
 
 from __future__ import annotations
 

@@ -72,7 +72,7 @@ def daily_event_volume(spark: SparkSession, root: str) -> DataFrame:
     return metrics.daily_event_volume(facts(spark, root))
 
 
-# Reference SQL (DuckDB dialect, tables as views named after them) stating
+# Expected-result SQL (DuckDB dialect, tables as views named after them) stating
 # independently what each report returns.  The tests compare every job with
 # its statement here.
 

@@ -165,7 +165,7 @@ def profile_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
     return profiles.upsert_profiles(spark, profiles.current_profiles(spark, out), new_counts, out, 1)
 
 
-# Reference SQL (DuckDB dialect) for the final results of the stream jobs,
+# Expected-result SQL (DuckDB dialect) for the final results of the stream jobs,
 # computed over the whole tables at once.
 _UID = (
     "md5(logger.device_id || event_type || CAST(event_common.timestamp AS VARCHAR) "

@@ -1,5 +1,5 @@
 """Plain-Python statements of the raw-input rules, row by row, used as
-brute-force references for the Spark jobs on the test tables."""
+brute-force statements for the Spark jobs on the test tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Message-table jobs against their reference SQL."""
+"""Message-table jobs against their expected-result SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Fact-table reports against their reference SQL."""
+"""Fact-table reports against their expected-result SQL."""
 
 from __future__ import annotations
 
