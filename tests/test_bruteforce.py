@@ -224,3 +224,20 @@ def test_experiment_map_rows(spark):
         for r in events.experiment_assignment_map(spark, root).collect()
     )
     assert got == want
+
+
+@pytest.mark.parametrize("sf", SFS)
+def test_notified_load(spark, sf):
+    import re
+
+    root = data_dir(sf)
+    days = set()
+    for r in read_table(spark, root, "object_notifications").collect():
+        for m in r.Messages or []:
+            for k in B.notification_keys(m.Body):
+                hit = re.search(r"(?:^|/)event_date=([^/]+)(?:/|$)", k)
+                if hit:
+                    days.add(hit.group(1))
+    facts = read_table(spark, root, "ctr_facts").collect()
+    want = Counter(tuple(r)[:-1] for r in facts if r.event_date in days)
+    assert _bag(serving.load_notified_objects(spark, root).collect()) == want

@@ -58,3 +58,33 @@ def test_empty_object_id_survives_parquet(spark, scratch):
     row["item_obj_id"] = ""
     spark.createDataFrame([row], schemas.FACT_SCHEMA).write.parquet(scratch + "/t")
     assert spark.read.parquet(scratch + "/t").first().item_obj_id == ""
+
+
+def test_backfill_replaces_its_days_and_keeps_others(spark, sf0001):
+    from clicklake.functions.dates import normalize_folder_date
+
+    lake = L.new_lake(spark, "test-backfill")
+    msgs = read_table(spark, sf0001, "event_messages")
+    other = msgs.limit(3).withColumn("event_date", F.lit("1999-01-01"))
+    L.append_messages(other, lake.message_table)
+    lines = read_table(spark, sf0001, "raw_log_lines")
+    for _ in range(2):
+        L.ingest_lines(spark, lake, lines, normalize_folder_date(F.col("folder")), "drop", replace_days=True)
+    table = spark.table(lake.message_table)
+    assert table.where(F.col("event_date") == "1999-01-01").count() == 3
+    from clicklake.operators import ingest
+
+    good = ingest.classify(lines).where(F.col("outcome") == ingest.OK).count()
+    assert table.where(F.col("event_date") != "1999-01-01").count() == good
+
+
+def test_all_days_rebuild_keeps_days_it_does_not_rebuild(spark, sf0001):
+    lake = L.new_lake(spark, "test-keep")
+    L.load_message_table(spark, sf0001, lake)
+    row = {c: None for c in schemas.FACT_COLUMNS}
+    row["unique_id"] = "kept"
+    kept = spark.createDataFrame([row], schemas.FACT_SCHEMA).withColumn("event_date", F.lit("1999-01-01"))
+    L.overwrite_days(kept, lake.fact_table, schemas.FACT_TABLE_SCHEMA.fieldNames())
+    rebuilt = L.rebuild_all_fact_days(spark, lake)
+    assert rebuilt.where(F.col("event_date") == "1999-01-01").count() == 1
+    assert rebuilt.where(F.col("event_date") != "1999-01-01").count() > 0
