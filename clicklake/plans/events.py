@@ -10,75 +10,93 @@ from clicklake.sources.tables import read_table
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
+    """The message table of a tables folder."""
     return read_table(spark, root, "event_messages")
 
 
 def event_unique_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Every message row with its identity hash and the four hashed inputs."""
     return events.event_unique_ids(messages(spark, root))
 
 
 def split_spm_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct spm path with its page, module and item segments and row count."""
     return events.split_spm_segments(messages(spark, root))
 
 
 def experiment_assignment_map(spark: SparkSession, root: str) -> DataFrame:
+    """Every message row with its experiments as an experiment id -> group id map."""
     return events.experiment_assignment_map(messages(spark, root))
 
 
 def ctr_by_traffic_source(spark: SparkSession, root: str) -> DataFrame:
+    """Exposures, actions and CTR per marketing source and medium, from the nested events."""
     return events.ctr_by_traffic_source(messages(spark, root))
 
 
 def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per arrival day and number of days between event time and arrival."""
     return events.late_arrival_profile(messages(spark, root))
 
 
 def duplicate_event_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Event identities held by two or more rows, with copies, days and platforms."""
     return events.duplicate_event_audit(messages(spark, root))
 
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per app session: rows, devices, first and last event time, exposures and actions."""
     return events.session_summary(messages(spark, root))
 
 
 def page_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts per clicked-from page and landed-on page."""
     return events.page_transitions(messages(spark, root))
 
 
 def device_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Per device: first and last event time, active UTC days and rows."""
     return events.device_first_last_seen(messages(spark, root))
 
 
 def heavy_devices(spark: SparkSession, root: str, threshold: float = 0.01) -> DataFrame:
+    """Devices whose share of all rows exceeds ``threshold`` (likely crawlers or test rigs)."""
     return events.heavy_devices(messages(spark, root), threshold)
 
 
 def approx_daily_active_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct devices per arrival day, estimated with HyperLogLog++."""
     return sketches.approx_daily_active_devices(messages(spark, root))
 
 
 def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile duration per page."""
     return sketches.approx_duration_quantiles(messages(spark, root))
 
 
 def approx_top_activities(spark: SparkSession, root: str) -> DataFrame:
+    """Activities holding at least 1% of exposure rows, with their row counts."""
     return sketches.top_activities(messages(spark, root))
 
 
 def enrich_category(spark: SparkSession, root: str) -> DataFrame:
+    """Each event with each matching product category, or one NULL category."""
     return enrichment.enrich_category(messages(spark, root), read_table(spark, root, "product_categories"))
 
 
 def gmv_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and booking value per product category for payment events."""
     return enrichment.gmv_by_category(messages(spark, root), read_table(spark, root, "product_categories"))
 
 
 def device_user_components(spark: SparkSession, root: str) -> DataFrame:
+    """Identity clusters of devices linked through shared users."""
     ensure_checkpoint_dir(spark)
     return graphs.device_user_components(messages(spark, root))
 
 
 def page_transition_rank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of pages over weighted click-through transitions."""
     ensure_checkpoint_dir(spark)
     return graphs.page_rank(messages(spark, root))
 

@@ -17,10 +17,12 @@ RAW_KEYS = ["folder", "file_name", "line_no"]
 
 
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The raw log lines of a tables folder."""
     return read_table(spark, root, "raw_log_lines")
 
 
 def unwrap_envelope(spark: SparkSession, root: str) -> DataFrame:
+    """The payload text of every raw line (NULL where there is none)."""
     return quality.unwrap_envelope(raw_lines(spark, root), RAW_KEYS)
 
 
@@ -39,11 +41,13 @@ def quarantine_raw_lines(spark: SparkSession, root: str, out_root: str | None =
 
 
 def raw_line_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct line texts per day folder and ingest outcome."""
     classified = ingest.classify(raw_lines(spark, root), keep=RAW_KEYS + ["line"])
     return quality.outcome_report(classified)
 
 
 def message_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows showing each nested payload field path with each JSON type."""
     ensure_checkpoint_dir(spark)
     return quality.field_profile(raw_lines(spark, root), RAW_KEYS)
 
@@ -59,6 +63,7 @@ def _stream_good(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_stream_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: request ids seen by the batch layer, the stream layer and both."""
     batch = _batch_good(spark, root).select("event_date", F.col("logger.request_id").alias("request_id"))
     stream = _stream_good(spark, root).select("event_date", F.col("logger.request_id").alias("request_id"))
     return quality.reconcile(batch, stream)

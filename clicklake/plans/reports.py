@@ -9,6 +9,7 @@ from clicklake.sources.tables import read_table
 
 
 def facts(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table of a tables folder."""
     return read_table(spark, root, "ctr_facts")
 
 
@@ -28,47 +29,58 @@ def ctr_by_day_page_module(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exposure_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct exposure events per page and module."""
     return metrics.exposure_counts(facts(spark, root))
 
 
 def action_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct action events per page and module."""
     return metrics.action_counts(facts(spark, root))
 
 
 def ctr_by_experiment_group(spark: SparkSession, root: str) -> DataFrame:
+    """Exposures, actions and CTR per experiment and group."""
     out = metrics.ctr_readout(facts(spark, root), ["exp_id", "exp_group_id"])
     return out.select("exp_id", "exp_group_id", "exposures", "actions", "ctr")
 
 
 def ctr_by_platform_country(spark: SparkSession, root: str) -> DataFrame:
+    """Exposures, actions and CTR per platform and country code."""
     return metrics.ctr_readout(facts(spark, root), ["platform", "ip_country_code"])
 
 
 def ctr_by_list_position(spark: SparkSession, root: str) -> DataFrame:
+    """Exposures, actions and CTR per module and list position."""
     return metrics.ctr_readout(facts(spark, root), ["module", "module_list_index"])
 
 
 def experiment_arm_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct events per arm of experiment 12 (treatment, control, others)."""
     return metrics.experiment_arm_counts(facts(spark, root))
 
 
 def ab_test_ctr_significance(spark: SparkSession, root: str) -> DataFrame:
+    """Treatment vs control CTR of experiment 12 per page and module, with a pooled z."""
     return metrics.ab_significance(facts(spark, root))
 
 
 def experiment_sample_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Devices per experiment group and their share of the experiment."""
     return metrics.experiment_sample_ratio(facts(spark, root))
 
 
 def experiment_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct events enrolled in each pair of experiments."""
     return metrics.experiment_overlap(facts(spark, root))
 
 
 def top_modules_per_page(spark: SparkSession, root: str) -> DataFrame:
+    """The three most exposed modules of each page."""
     return metrics.top_modules_per_page(facts(spark, root))
 
 
 def daily_event_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct events and distinct devices per day and event type."""
     return metrics.daily_event_volume(facts(spark, root))
 
 
@@ -187,18 +199,21 @@ FROM ctr_facts GROUP BY event_date, event_type
 
 
 def approx_exposure_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct exposure events per page and module, estimated with HyperLogLog++."""
     from clicklake.operators import sketches
 
     return sketches.approx_exposure_counts(facts(spark, root))
 
 
 def approx_ctr_by_page_module(spark: SparkSession, root: str) -> DataFrame:
+    """The page/module CTR report from distinct-count sketches."""
     from clicklake.operators import sketches
 
     return sketches.approx_ctr_by_page_module(facts(spark, root))
 
 
 def sample_ctr_facts(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible Bernoulli sample of fact rows (``fraction``, ``seed``)."""
     from clicklake.operators import sketches
 
     return sketches.sample_facts(facts(spark, root), fraction, seed)

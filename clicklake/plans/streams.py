@@ -45,12 +45,14 @@ def _complete_table(df: DataFrame, out: str, ckpt: str, name: str) -> None:
 
 
 def stream_ingest_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Stream ingest of the event stream; returns the committed rows' report columns."""
     out, ckpt = _work(spark, "stream-ingest")
     drain(stream_ingest.start_stream_ingest(stream_table(spark, root, "event_stream"), out, ckpt, AVAILABLE_NOW))
     return ingest.summarize(stream_ingest.read_messages(spark, out))
 
 
 def stream_error_routing(spark: SparkSession, root: str) -> DataFrame:
+    """Stream ingest's failed records, as routed by failure kind and arrival day."""
     out, ckpt = _work(spark, "stream-errors")
     drain(stream_ingest.start_stream_ingest(stream_table(spark, root, "event_stream"), out, ckpt, AVAILABLE_NOW))
     return stream_ingest.read_errors(spark, out).select("result", "event_date", "shard_id", "sequence_number", "data")
@@ -79,14 +81,17 @@ def _archive(spark: SparkSession, root: str, hourly: bool) -> DataFrame:
 
 
 def stream_archive_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Archive log-topic lines into day folders; returns (bucket, line)."""
     return _archive(spark, root, hourly=False)
 
 
 def stream_archive_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Archive log-topic lines into hour folders; returns (bucket, line)."""
     return _archive(spark, root, hourly=True)
 
 
 def stream_replicate_alarms(spark: SparkSession, root: str, jdbc_url: str | None = None) -> DataFrame:
+    """Replicate parsed alarm records; returns the replicated rows."""
     out, ckpt = _work(spark, "replicate")
     q = replicate.start_replication(
         stream_table(spark, root, "topic_records"), ckpt, jdbc_url=jdbc_url, out_root=out, trigger=AVAILABLE_NOW
@@ -96,12 +101,14 @@ def stream_replicate_alarms(spark: SparkSession, root: str, jdbc_url: str | None
 
 
 def stream_alarm_counts_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Alarm records received and parsed per broker-time minute."""
     out, ckpt = _work(spark, "alarm-minutes")
     _complete_table(windows.alarm_counts_per_minute(stream_table(spark, root, "topic_records")), out, ckpt, "minutes")
     return spark.read.schema("window_start timestamp, records bigint, parsed bigint").parquet(out)
 
 
 def stream_late_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival day: rows, rows received over an hour late, unknown delays."""
     out, ckpt = _work(spark, "late-counts")
     _complete_table(windows.late_event_counts(stream_table(spark, root, "event_messages")), out, ckpt, "late")
     return spark.read.schema(
@@ -110,6 +117,7 @@ def stream_late_event_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_windowed_ctr(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly event-time exposures, actions and CTR per page and module."""
     out, ckpt = _work(spark, "windowed-ctr")
     keys = windows.ctr_keys(stream_table(spark, root, "event_messages"))
     drain([keystore.start_key_store(keys, out, ckpt, "ctr-keys", AVAILABLE_NOW)])
@@ -118,6 +126,7 @@ def stream_windowed_ctr(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_active_devices_sliding(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct devices in one-hour windows sliding every fifteen minutes."""
     out, ckpt = _work(spark, "sliding-devices")
     keys = windows.device_keys(stream_table(spark, root, "event_messages"))
     drain([keystore.start_key_store(keys, out, ckpt, "device-keys", AVAILABLE_NOW)])
@@ -136,6 +145,7 @@ def stream_session_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedup_events(spark: SparkSession, root: str) -> DataFrame:
+    """One row per event identity from the message stream."""
     out, ckpt = _work(spark, "dedup-events")
     _file_sink(windows.dedup_events(stream_table(spark, root, "event_messages")), out, ckpt, "dedup")
     return spark.read.schema(
@@ -144,6 +154,7 @@ def stream_dedup_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_user_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per (uid, category): event count and last event time, maintained from the stream."""
     out, ckpt = _work(spark, "profiles")
     lookup = read_table(spark, root, "product_categories")
     q = profiles.start_profile_stream(stream_table(spark, root, "event_messages"), lookup, out, ckpt, AVAILABLE_NOW)

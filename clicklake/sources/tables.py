@@ -26,6 +26,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read table ``name`` of a tables folder, with its declared schema when it has one."""
     reader = spark.read
     if name in DECLARED:
         reader = reader.schema(DECLARED[name])
