@@ -1,7 +1,7 @@
 """Graph jobs as iterated DataFrame joins and aggregates.
 
-Both algorithms keep the graph as edge and vertex DataFrames; each round is
-a join plus a grouped aggregate.  A round reads the previous round's table
+The graph stays in edge and vertex DataFrames; each round is a few joins and
+grouped aggregates.  A round reads the previous round's table
 twice, so the plan would double every round; each round's result is
 therefore written with ``checkpoint()`` into the session's shared checkpoint
 folder, which also means a lost executor recomputes at most one round.  Only
@@ -15,48 +15,57 @@ from pyspark.sql import functions as F
 
 from clicklake.operators.events import page_transition_edges
 
-def device_user_components(messages: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Identity clusters of devices linked through shared users.
 
-    Nodes are device ids and user ids; each row holding both draws an edge.
-    Every device starts labelled with itself; a round pushes the smallest
-    device label to each user and back to each device.  Labels only fall, so
-    the loop ends when no device label changes, at the component's smallest
-    device id.  Edges are deduplicated first, so a device repeated across a
-    third of the table is still one edge per user; the label aggregates
-    combine map-side, and adaptive execution splits skewed join partitions.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, its smallest node, from the edges in the first two columns.
+
+    Alternates two contractions.  The first links every node's larger neighbours
+    to the smallest node it sees, the second its smaller ones; the graph ends as
+    a star around each component's smallest node.  Rounds grow with the
+    logarithm of the longest chain, not with its length.  A node whose only edge
+    leads to itself is its own component; edges with a missing end are ignored.
     """
-    dev, uid = F.col("logger.device_id"), F.col("logger.uid")
-    devices = messages.where(dev.isNotNull()).select(dev.alias("device_id")).distinct()
-    edges = (
-        messages.where(dev.isNotNull() & uid.isNotNull())
-        .select(dev.alias("device_id"), uid.alias("uid"))
-        .distinct()
-        .checkpoint()
-    )
-    labels = devices.select("device_id", F.col("device_id").alias("cluster")).checkpoint()
-    for _ in range(max_rounds):
-        user_labels = edges.join(labels, "device_id").groupBy("uid").agg(F.min("cluster").alias("cluster"))
-        pushed = edges.join(user_labels, "uid").groupBy("device_id").agg(F.min("cluster").alias("pushed"))
-        nxt = labels.join(pushed, "device_id", "left").select(
-            "device_id",
-            F.least(F.col("cluster"), F.coalesce(F.col("pushed"), F.col("cluster"))).alias("cluster"),
-            (F.col("pushed") < F.col("cluster")).alias("_changed"),
-        )
-        nxt = nxt.checkpoint()
-        changed = nxt.where(F.col("_changed")).limit(1).count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
+    a, b = edges.columns[:2]
+    start = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
+    links = start.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+    alone = links.where("u = v")
+    links, before = links.where("u <> v"), None
+    while True:
+        both = links.union(links.select("v", "u"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        links = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = links.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = links.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = smaller.union(least).distinct().checkpoint()
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if now == before:
             break
-    else:
-        raise RuntimeError("components did not converge")
-    user_clusters = edges.join(labels, "device_id").select("uid", "cluster").distinct()
+        before = now
+    stars = links.union(links.select("v", "v").distinct())
+    return stars.union(alone.join(stars, "u", "left_anti")).distinct().toDF("node", "component")
+
+
+def device_user_components(messages: DataFrame) -> DataFrame:
+    """Identity clusters of devices linked through shared users.
+
+    Every device of a user is linked to the user's smallest device, so a user or
+    device repeated across a third of the table still gives one edge per pair.
+    A cluster is named after its smallest device id.
+    """
+    seen = messages.where("logger.device_id IS NOT NULL").select(
+        F.col("logger.device_id").alias("device_id"), F.col("logger.uid").alias("uid")
+    ).distinct().checkpoint()
+    logins = seen.where("uid IS NOT NULL")
+    first = logins.groupBy("uid").agg(F.min("device_id").alias("first"))
+    labels = connected_components(
+        logins.join(first, "uid").select("device_id", "first").union(seen.select("device_id", "device_id"))
+    ).select(F.col("node").alias("device_id"), F.col("component").alias("cluster"))
     sizes = labels.groupBy("cluster").agg(F.count("*").alias("devices"))
-    users = user_clusters.groupBy("cluster").agg(F.count("*").alias("users"))
+    users = first.join(labels, F.col("first") == F.col("device_id")).groupBy("cluster").agg(F.count("*").alias("users"))
     return (
         labels.join(sizes, "cluster")
         .join(users, "cluster", "left")
-        .select("device_id", "cluster", "devices", F.coalesce(F.col("users"), F.lit(0)).alias("users"))
+        .select("device_id", "cluster", "devices", F.coalesce("users", F.lit(0)).alias("users"))
     )
 
 
@@ -64,7 +73,6 @@ def page_rank(
     messages: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_rounds: int = 500,
 ) -> DataFrame:
     """PageRank over weighted page-to-page transitions.
 
@@ -93,7 +101,7 @@ def page_rank(
         return nodes.select("page", F.lit(None).cast("double").alias("rank"))
     ranks = nodes.select("page", "has_out", F.lit(1.0 / n).alias("rank"))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    while True:
         base = (1.0 - damping) / n + damping * dangling / n
         contrib = (
             edges.join(ranks.select(F.col("page").alias("from_page"), "rank"), "from_page")
