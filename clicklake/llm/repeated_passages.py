@@ -28,6 +28,9 @@ from clicklake.llm.tables import stored, text_of
 
 SEED = 32
 _PLACE = np.uint64((1 << 24) - 1)
+RUN = ["doc_id", "start", "n", "seed", "span", "left", "right"]
+#: Stands for a missing id, so that all joins read one and the same shuffle of the texts.
+NO_ID = -(1 << 63)
 CUT = T.StructType([
     T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
     T.StructField("kept", T.BinaryType()), T.StructField("kept_sha256", T.StringType()),
@@ -60,7 +63,7 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int):
     at = np.arange(max(0, len(data) - SEED + 1))
     seeds = ta.span_hashes(prefix, at, at + SEED)
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 5
+        return (np.zeros(0, np.int64),) * 7
     chosen = (_lowest(seeds & ~_PLACE | at.astype(np.uint64), length - SEED + 1) & _PLACE).astype(np.int64)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(chosen)]
     starts = np.flatnonzero(at[: len(chosen)] + length <= offsets[1:][text])
@@ -70,7 +73,12 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int):
     begin, place = starts[first], chosen[first]
     spans = ta.span_hashes(prefix, begin, begin + n + length - 1)
     shape = ((place - begin) * 4096 + n).astype(np.uint64)
-    return begin, n, text[first], seeds[place].view(np.int64), ta.mixed(spans + shape).view(np.int64)
+    # A window has half of what it needs beyond the seed on one side of it at least.
+    half = (length - SEED + 1) // 2
+    own = text[first]
+    left = ta.span_hashes(prefix, np.maximum(place - half, offsets[own]), place + SEED)
+    right = ta.span_hashes(prefix, place, np.minimum(place + SEED + half, offsets[own + 1]))
+    return begin, n, own, seeds[place].view(np.int64), ta.mixed(spans + shape).view(np.int64), left.view(np.int64).astype(np.int32), right.view(np.int64).astype(np.int32)
 
 
 def _find_runs(length: int):
@@ -78,10 +86,10 @@ def _find_runs(length: int):
         for batch in batches:
             for texts in ta.chunks(batch):
                 for data, offsets, t, low in _pieces(texts, length):
-                    begin, n, text, seed, span = _runs(data, offsets, length)
+                    begin, n, text, *names = _runs(data, offsets, length)
                     ids = texts.rows["doc_id"].take(pa.array(text + t))
                     begin = begin - offsets[text] + low
-                    yield pa.RecordBatch.from_arrays([ids, pa.array(begin.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(seed), pa.array(span)], ["doc_id", "start", "n", "seed", "span"])
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(begin.astype(np.int32)), pa.array(n.astype(np.int32)), *map(pa.array, names)], RUN)
 
     return find
 
@@ -122,46 +130,53 @@ def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary()), pa.array(sums, pa.string())], ["n_removed", "n_spans", "kept", "kept_sha256"])
 
 
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), text_of(documents).alias("text"))
+
+
 def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     """``doc_id`` and ``spans`` (start and end byte) covered by strings of ``length`` bytes that start earlier."""
-    texts = documents.where("doc_id IS NOT NULL").select("doc_id", text_of(documents).alias("text")).where(F.octet_length("text") >= length)
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    runs = texts.mapInArrow(_find_runs(length), f"doc_id {kind}, start int, n int, seed long, span long")
+    texts = _texts(documents)
+    runs = texts.where(F.col("doc_id") != NO_ID).mapInArrow(_find_runs(length), "doc_id long, start int, n int, seed long, span long, left int, right int")
+    shared = runs.groupBy("seed").agg(F.count("*").alias("times")).where("times > 1").select("seed")
+    again = stored(runs.join(shared, "seed"), "repeated-seeds")
     place = F.struct("doc_id", "start")
-    shared = stored(
-        runs.groupBy("seed").agg(F.count("*").alias("times"), F.min(place).alias("first"), (F.min("span") == F.max("span")).alias("same"))
-        .where("times > 1").drop("times"),
-        "shared-seeds",
+    first = stored(
+        again.groupBy("seed", "span").agg(F.min(F.struct("doc_id", "start", "n", "left", "right")).alias("first"), F.count("*").alias("times")),
+        "distinct-runs",
     )
-    again = stored(runs.join(shared, "seed"), "repeated-seeds")
-    all_of_run = F.struct("start", (F.col("start") + F.col("n") + (length - 1)).alias("end")).alias("span")
-    settled = again.where(F.col("same") & (place != F.col("first"))).select("doc_id", all_of_run)
-    mixed = again.where("NOT same").drop("first", "same")
-    first = mixed.groupBy("seed", "span").agg(F.min(place).alias("first"))
-    mixed = stored(mixed.join(first, ["seed", "span"]).withColumn("is_first", place == F.col("first")), "differing-runs")
-    copies = mixed.where("NOT is_first").select("doc_id", all_of_run)
-    open_ = mixed.where("is_first").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    windows = stored(texts.join(open_, "doc_id").mapInArrow(_name_windows(length), f"doc_id {kind}, start int, name long"), "windows")
+    copied = first.where("times > 1").select("seed", "span", F.struct("first.doc_id", "first.start").alias("first"))
+    settled = again.join(copied, ["seed", "span"]).where(place != F.col("first")).select(
+        "doc_id", F.struct("start", (F.col("start") + F.col("n") + (length - 1)).alias("end")).alias("span")
+    )
+    distinct = first.select("seed", "first.*")
+
+    def also(side: str) -> DataFrame:
+        """Distinct runs whose longer string on one side stands in another of them too."""
+        common = distinct.groupBy("seed", side).agg(F.count("*").alias("times")).where("times > 1").drop("times")
+        return distinct.join(common, ["seed", side]).select("doc_id", "start", "n")
+
+    open_ = stored(also("left").union(also("right")).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs")), "open-runs")
+    windows = texts.join(open_, "doc_id").mapInArrow(_name_windows(length), "doc_id long, start int, name long")
     earliest = windows.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
     single = windows.join(earliest, "name").where(place != F.col("first")).select(
         "doc_id", F.struct("start", (F.col("start") + length).alias("end")).alias("span")
     )
-    return settled.union(copies).union(single).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    return settled.union(single).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
 
 def cut_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     """Each document's bytes without those that repeated strings cover.
 
     A string repeats if the same ``length`` bytes start in a document with a
-    smaller id or further up in its own; all is judged on the input, overlaps
-    count.  Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
-    runs), ``kept`` and its ``kept_sha256``.  Missing texts are empty.  Documents
-    without an id keep all and make no others lose any; rows that share an id
-    have to be equal, and are then cut alike.
+    smaller id (a long) or further up in its own; all is judged on the input,
+    overlaps count.  Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
+    (removed runs), ``kept`` and its ``kept_sha256``.  Missing texts are empty.
+    Documents without an id keep all and make no others lose any; rows that
+    share an id have to be equal, and are then cut alike.
     """
-    text = text_of(documents)
-    cut = _cut("text", "spans")
     return (
-        documents.select("doc_id", text.alias("text")).join(repeated_spans(documents, length), "doc_id", "left")
-        .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut.alias("cut")).select("doc_id", "n_bytes", "cut.*")
+        _texts(documents).join(repeated_spans(documents, length), "doc_id", "left")
+        .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), F.octet_length("text").cast("long").alias("n_bytes"), _cut("text", "spans").alias("cut"))
+        .select("doc_id", "n_bytes", "cut.*")
     )

@@ -2,7 +2,7 @@
 
 The UTF-8 bytes of many texts lie in one buffer, so splitting into words,
 hashing and shingling are a few array passes and no Python loop runs per word.
-Work is cut into chunks of a few megabytes; a longer text is a chunk of its own.
+Work is cut into chunks of half a megabyte; a longer text is a chunk of its own.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
