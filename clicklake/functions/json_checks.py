@@ -17,6 +17,20 @@ from pyspark.sql import types as T
 _INTEGRAL_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
+def parse_exact(text: Column) -> Column:
+    """The text's one JSON value as VARIANT, or NULL when it isn't exactly one.
+
+    Spark's parser stops after the first value and ignores what follows.  As the
+    first of two elements of an array, a value with text after it breaks the array."""
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+
+    def only(v: Column) -> Column:
+        alone = F.try_variant_get(v, "$[1]", "variant").isNotNull() & F.try_variant_get(v, "$[2]", "variant").isNull()
+        return F.when(alone, F.try_variant_get(v, "$[0]", "variant"))
+
+    return F.get(F.transform(F.array(pair), only), F.lit(0))
+
+
 def _false() -> Column:
     return F.lit(False)
 
@@ -28,10 +42,6 @@ def variant_kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(variant_kind(v).startswith("OBJECT"), _false())
-
-
 def is_array(v: Column) -> Column:
     return F.coalesce(variant_kind(v).startswith("ARRAY"), _false())
 

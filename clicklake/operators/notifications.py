@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicklake.functions.json_checks import parse_exact
 from clicklake.functions.keys import decode_object_key, is_staging_key
 
 DAY_SEGMENT = r"(?:^|/)event_date=([^/]+)(?:/|$)"
@@ -23,7 +24,7 @@ def notification_keys(notifications: DataFrame, staging_marker: str = "hive") ->
     bodies = messages.select(
         "poll_id",
         F.col("m.MessageId").alias("message_id"),
-        F.try_parse_json(F.col("m.Body")).alias("body"),
+        parse_exact(F.col("m.Body")).alias("body"),
     )
     records = bodies.select(
         "poll_id",

@@ -66,7 +66,7 @@ def field_profile(lines: DataFrame, keys: list[str], max_depth: int = 64) -> Dat
     many array elements counts its row once.
     """
     payload_text = ingest.envelope_payload_text(F.col("line"))
-    parsed = J.as_object(F.try_parse_json(payload_text))
+    parsed = J.as_object(J.parse_exact(payload_text))
     frontier = lines.select(F.struct(*keys).alias("row"), parsed.alias("v")).where(F.col("v").isNotNull())
     frontier = frontier.select("row", F.lit("").alias("path"), "v")
     seen = []

@@ -91,6 +91,7 @@ def top_activities(messages: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def sample_facts(facts: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row kept independently with ``fraction``;
-    the same seed over the same input files gives the same rows."""
-    return facts.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Sample of about ``fraction`` of the rows, chosen by a hash of the row and
+    the seed: the same rows whatever the files, splits and cluster."""
+    place = F.pmod(F.xxhash64(F.lit(seed), *facts.columns), F.lit(1_000_000_007))
+    return facts.where(place < F.lit(int(fraction * 1_000_000_007)))

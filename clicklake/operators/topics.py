@@ -40,7 +40,7 @@ def alarm_object(value_col) -> "F.Column":
     """The record value as a parsed JSON object, or NULL when it is not valid
     UTF-8 or not exactly one JSON object (surrounding blanks allowed)."""
     text = value_col.cast("string")
-    return J.as_object(F.try_parse_json(F.when(F.is_valid_utf8(text), text)))
+    return J.as_object(J.parse_exact(F.when(F.is_valid_utf8(text), text)))
 
 
 def parse_alarms(records: DataFrame, keep: list[str] | None = None, topic: str = "alarms") -> DataFrame:
@@ -49,14 +49,10 @@ def parse_alarms(records: DataFrame, keep: list[str] | None = None, topic: str =
     or null fields NULL.  Other fields are ignored."""
     keep = keep or []
     scoped = records.where(F.col("topic") == topic)
-    parsed = scoped.select(*keep, alarm_object(F.col("value")).alias("_v")).where(F.col("_v").isNotNull())
-
-    def field(name: str):
-        v = F.variant_get(F.col("_v"), f"$.{name}", "variant")
-        as_text = F.when(J.variant_kind(v) == "STRING", F.variant_get(v, "$", "string")).otherwise(F.to_json(v))
-        return F.when(~J.is_missing(v), as_text).alias(name)
-
-    return parsed.select(*keep, *[field(n) for n in ALARM_FIELDS])
+    parsed = scoped.where(alarm_object(F.col("value")).isNotNull())
+    # Text fields take numbers and objects as they are written, key order included.
+    fields = F.from_json(F.col("value").cast("string"), ", ".join(f"{n} string" for n in ALARM_FIELDS))
+    return parsed.select(*keep, fields.alias("_v")).select(*keep, *[f"_v.{n}" for n in ALARM_FIELDS])
 
 
 def alarm_latest_track(records: DataFrame) -> DataFrame:

@@ -59,11 +59,10 @@ def stream_error_routing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedup_redelivered(spark: SparkSession, root: str) -> DataFrame:
-    """Redelivered copies are identical, arrival time included, so the dedup
-    state can be dropped by an arrival-time watermark."""
+    """One row per record of the stream.  The keys stay in the stream's state, so
+    records of a shard that lags behind the others are kept."""
     out, ckpt = _work(spark, "stream-redelivered")
-    records = stream_table(spark, root, "event_stream").withWatermark("approximate_arrival_ts", "1 day")
-    deduped = records.dropDuplicates(["shard_id", "sequence_number", "approximate_arrival_ts"])
+    deduped = stream_table(spark, root, "event_stream").dropDuplicates(["shard_id", "sequence_number"])
     _file_sink(deduped, out, ckpt, "dedup")
     return spark.read.schema(schemas.EVENT_STREAM_DDL).parquet(out).select(
         "shard_id", "sequence_number", "partition_key", "approximate_arrival_ts", "data"
@@ -173,7 +172,7 @@ def profile_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
     new_counts = enrichment.profile_counts(
         read_table(spark, root, "event_messages"), read_table(spark, root, "product_categories")
     )
-    return profiles.upsert_profiles(spark, profiles.current_profiles(spark, out), new_counts, out, 1)
+    return profiles.upsert_profiles(spark, new_counts, out, 1)
 
 
 # Expected-result SQL (DuckDB dialect) for the final results of the stream jobs,

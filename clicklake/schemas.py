@@ -97,13 +97,6 @@ SERVING_WIDTHS: dict[str, int] = {
     "item_obj_id": 64,
 }
 
-# The raw log envelope: 18 fields, of which only ``message`` is used.
-ENVELOPE_FIELDS: list[str] = [
-    "type", "timestamp", "level", "service_name", "request_id", "uid", "device_id", "bundle_id",
-    "log_ver", "platform", "code_ver", "user_agent", "sys_info", "app_ver", "api_ver", "root",
-    "sdk_ver", "message",
-]
-
 # Stream record layouts, as read from the sharded event stream and the topics.
 EVENT_STREAM_DDL = (
     "sequence_number string, shard_id string, partition_key string, "

@@ -29,7 +29,6 @@ def kafka_records(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topics)
         .option("startingOffsets", starting)
-        .option("failOnDataLoss", "false")
     )
     for k, v in (options or {}).items():
         reader = reader.option(k, v)

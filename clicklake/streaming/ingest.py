@@ -65,9 +65,3 @@ def read_errors(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.schema(
         "shard_id string, sequence_number string, data binary, result string, event_date string"
     ).parquet(posixpath.join(out_root, "errors"))
-
-
-def dedup_redelivered(records: DataFrame) -> DataFrame:
-    """One row per (shard, sequence number): repeated reads of one record are
-    identical, so any copy will do."""
-    return records.dropDuplicates(["shard_id", "sequence_number"])

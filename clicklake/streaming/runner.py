@@ -19,14 +19,11 @@ def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWr
     return writer.trigger(**trigger) if trigger else writer
 
 
-def drain(queries: list[StreamingQuery], timeout_s: float = 600) -> None:
-    """Wait for queries started with an ``availableNow`` trigger to finish."""
+def drain(queries: list[StreamingQuery]) -> None:
+    """Wait for queries started with an ``availableNow`` trigger, however much
+    there is to read; a failed one raises its error."""
     for q in queries:
-        if not q.awaitTermination(timeout_s):
-            q.stop()
-            raise TimeoutError(f"stream {q.name or q.id} did not finish in {timeout_s}s")
-        if q.exception() is not None:
-            raise q.exception()
+        q.awaitTermination()
 
 
 def start_foreach_batch(

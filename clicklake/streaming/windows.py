@@ -1,24 +1,14 @@
 """Event-time and arrival-time aggregations on streams.
 
-Event time is ``event_common.timestamp`` (epoch microseconds) as a
-timestamp.  Windowed results use a watermark so that state is dropped once a
-window can no longer change and each window is emitted once, complete.  The
-watermark delay bounds how late a row may arrive and still count; it is a
-parameter, and must exceed the lateness the sources can produce (rows can
-arrive days after they happened).  Aggregations whose state is naturally
-small — one row per minute or per day — keep no watermark at all, so no row
-is ever dropped from them however late it comes.
-
-Exact distinct counts per window come in two forms: chained stateful
-aggregations (per window, key and id, then per window and key) that emit
-each window once, complete, when the watermark passes it; and the key-store
-form (:mod:`clicklake.streaming.keystore`) whose current result always
-covers every row received, however late.
+Event time is ``event_common.timestamp`` (epoch microseconds).  Rows can arrive
+days after they happened, so nothing here drops rows by a watermark: counts per
+minute or day have small state, and exact distinct counts and sessions are cut
+from stored keys (:mod:`clicklake.streaming.keystore`) at read time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklake.functions.identity import message_unique_id
@@ -26,86 +16,17 @@ from clicklake.functions.spm import spm_segment
 from clicklake.operators import topics
 from clicklake.operators.metrics import ACTION, EXPOSURE
 
-DEFAULT_LATENESS = "7 days"
-
-
-def with_event_time(messages: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    ts = F.col("event_common.timestamp")
-    return messages.where(ts.isNotNull()).withColumn("event_time", F.timestamp_micros(ts)).withWatermark(
-        "event_time", lateness
-    )
-
-
-def windowed_ctr(messages: DataFrame, lateness: str = DEFAULT_LATENESS, size: str = "1 hour") -> DataFrame:
-    """Hourly exposures, actions and CTR per page and module."""
-    et = F.col("event_type")
-    counted = et.isin(EXPOSURE, ACTION)
-    spm = F.col("event_common.spm")
-    keyed = with_event_time(messages, lateness).select(
-        F.window("event_time", size).alias("window"),
-        spm_segment(spm, 0).alias("page"),
-        spm_segment(spm, 1).alias("module"),
-        F.when(counted, et).alias("t"),
-        F.when(counted, message_unique_id()).alias("u"),
-    )
-    ids = keyed.groupBy("window", "page", "module", "t", "u").agg(F.count("*").alias("_n"))
-    t, u = F.col("t"), F.col("u")
-    counts = ids.groupBy("window", "page", "module").agg(
-        F.count(F.when(t == EXPOSURE, u)).alias("exposures"),
-        F.count(F.when(t == ACTION, u)).alias("actions"),
-    )
-    return counts.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "page", "module", "exposures", "actions",
-        F.try_divide(F.col("actions").cast("double"), F.col("exposures").cast("double")).alias("ctr"),
-    )
-
-
-def active_devices_sliding(
-    messages: DataFrame, lateness: str = DEFAULT_LATENESS, size: str = "1 hour", slide: str = "15 minutes"
-) -> DataFrame:
-    """Distinct devices per sliding window (each event in size/slide windows)."""
-    dev = F.col("logger.device_id")
-    keyed = with_event_time(messages.where(dev.isNotNull()), lateness).select(
-        F.window("event_time", size, slide).alias("window"), dev.alias("device_id")
-    )
-    per_device = keyed.groupBy("window", "device_id").agg(F.count("*").alias("_n"))
-    counts = per_device.groupBy("window").agg(F.count("*").alias("devices"))
-    return counts.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "devices"
-    )
-
-
-def session_windows(messages: DataFrame, lateness: str = DEFAULT_LATENESS, gap: str = "30 minutes") -> DataFrame:
-    """Per-device sessions split by ``gap`` of inactivity; a session ends
-    ``gap`` after its last event."""
-    dev = F.col("logger.device_id")
-    keyed = with_event_time(messages.where(dev.isNotNull()), lateness)
-    sessions = keyed.groupBy(F.session_window("event_time", gap).alias("s"), dev.alias("device_id")).agg(
-        F.count("*").alias("events")
-    )
-    return sessions.select(
-        "device_id",
-        F.col("s.start").alias("session_start"),
-        F.col("s.end").alias("session_end"),
-        "events",
-    )
-
-
-def dedup_events(messages: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """One row per event identity.  The identity hashes the event time, so
-    every copy carries the same time and the dedup state for it can be
-    dropped once the watermark passes."""
-    keyed = with_event_time(messages, lateness).select(
+def dedup_events(messages: DataFrame) -> DataFrame:
+    """One row per event identity.  Identities stay in the stream's state, so a
+    copy is recognised however late it comes; keep the state in RocksDB."""
+    keyed = messages.select(
         message_unique_id().alias("unique_id"),
         F.col("logger.device_id").alias("device_id"),
         "event_type",
         F.col("event_common.timestamp").alias("ts"),
         F.col("event_common.spm").alias("spm"),
-        "event_time",
-    ).where(F.col("unique_id").isNotNull())
-    return keyed.dropDuplicates(["unique_id", "event_time"]).drop("event_time")
+    )
+    return keyed.where(F.col("unique_id").isNotNull()).dropDuplicates(["unique_id"])
 
 
 def late_event_counts(messages: DataFrame, late_after_micros: int = 3_600_000_000) -> DataFrame:
@@ -196,13 +117,22 @@ def count_per_instant(batch: DataFrame) -> DataFrame:
     return batch.groupBy("device_id", "event_time").agg(F.count("*").alias("n"))
 
 
-def sessions_from_keys(stored: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Sessionize stored (device, instant, rows) with a batch session window;
-    instants repeated across micro-batches are summed first."""
+def sessions_from_keys(stored: DataFrame, gap_micros: int = 1_800_000_000) -> DataFrame:
+    """Sessions from stored (device, instant, rows); a pause of the gap or more
+    starts a new one, and a session ends a gap after its last event.
+
+    Instants repeated across micro-batches are summed first.  Sessions are cut
+    per device and day and then joined across midnight, so a busy device is
+    spread over many tasks."""
     per_instant = stored.groupBy("device_id", "event_time").agg(F.sum("n").alias("n"))
-    sessions = per_instant.groupBy("device_id", F.session_window("event_time", gap).alias("s")).agg(
-        F.sum("n").cast("bigint").alias("events")
-    )
-    return sessions.select(
-        "device_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "events"
-    )
+    # A session window also joins events exactly its gap apart, hence one microsecond less.
+    window = F.session_window("event_time", f"{gap_micros - 1} microseconds")
+    by_day = per_instant.groupBy("device_id", F.to_date("event_time").alias("day"), window.alias("s")).agg(F.sum("n").alias("n"))
+    own = Window.partitionBy("device_id").orderBy("s.start")
+    pieces = by_day.select("device_id", "s", "n", (F.col("s.start") > F.lag("s.end").over(own)).alias("pause"))
+    numbered = pieces.withColumn("session", F.count_if(F.coalesce("pause", F.lit(True))).over(own))
+    return numbered.groupBy("device_id", "session").agg(
+        F.min("s.start").alias("session_start"),
+        F.timestamp_micros(F.unix_micros(F.max("s.end")) + 1).alias("session_end"),
+        F.sum("n").cast("bigint").alias("events"),
+    ).drop("session")
