@@ -14,7 +14,7 @@ TAGS = r"<[^>]*>"
 def html_lines(html: Column) -> Column:
     """The visible lines of a page, trimmed, without empty ones."""
     text = F.regexp_replace(F.regexp_replace(F.regexp_replace(html, HIDDEN, ""), BREAKS, "\n"), TAGS, "")
-    return F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def host(url: Column) -> Column:
