@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicklake.llm.tables import stored
+
 #: HTML elements whose content is never text, and those that end a line.
 HIDDEN = r"(?is)<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>"
 BREAKS = r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|title|article|section|nav|header|footer|main|aside|body|head|blockquote|pre)\b[^>]*>"
@@ -38,9 +40,10 @@ def drop_site_boilerplate(pages: DataFrame, max_share: float = 0.1, min_pages: i
     marks = lines.where("host IS NOT NULL").select("host", F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line))).alias("marks"))
     # A mark of 0 on every page gives the host's total from the same count.
     counts = marks.select("host", F.explode(F.concat(F.array(F.lit(0).cast("long")), F.col("marks"))).alias("mark")).groupBy("host", "mark").agg(F.count("*").alias("n"))
+    counts = stored(counts.where((F.col("mark") == 0) | (F.col("n") >= min_pages)), "site-lines")
     pages_of = counts.where("mark = 0").select("host", F.col("n").alias("n_pages"))
     common = (
-        counts.where((F.col("mark") != 0) & (F.col("n") >= min_pages)).join(pages_of, "host")
+        counts.where(F.col("mark") != 0).join(pages_of, "host")
         .where(F.col("n") > max_share * F.col("n_pages"))
         .groupBy("host").agg(F.collect_list("mark").alias("common"))
     )
