@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
@@ -28,7 +28,7 @@ from clicklake.llm.tables import stored, text_of
 
 SEED = 32
 _PLACE = np.uint64((1 << 24) - 1)
-RUN = ["doc_id", "start", "n", "seed", "span", "left", "right"]
+RUN = ["doc_id", "start", "n", "at", "seed", "span", "left", "right"]
 #: Stands for a missing id, so that all joins read one and the same shuffle of the texts.
 NO_ID = -(1 << 63)
 CUT = T.StructType([
@@ -57,13 +57,17 @@ def _pieces(texts: ta.Texts, length: int) -> Iterator[tuple[np.ndarray, np.ndarr
             yield data, np.array([0, len(data)]), t, low - a
 
 
+def _half(length: int) -> int:
+    return (length - SEED + 1) // 2
+
+
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int):
     """Windows that agree on a position, run by run: first start, number, text, hash there, hash of all their bytes."""
     prefix = ta.prefix_hashes(data)
     at = np.arange(max(0, len(data) - SEED + 1))
     seeds = ta.span_hashes(prefix, at, at + SEED)
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 7
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.int32),) + (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.int32),) * 2
     chosen = (_lowest(seeds & ~_PLACE | at.astype(np.uint64), length - SEED + 1) & _PLACE).astype(np.int64)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(chosen)]
     starts = np.flatnonzero(at[: len(chosen)] + length <= offsets[1:][text])
@@ -74,11 +78,11 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int):
     spans = ta.span_hashes(prefix, begin, begin + n + length - 1)
     shape = ((place - begin) * 4096 + n).astype(np.uint64)
     # A window has half of what it needs beyond the seed on one side of it at least.
-    half = (length - SEED + 1) // 2
+    half = _half(length)
     own = text[first]
     left = ta.span_hashes(prefix, np.maximum(place - half, offsets[own]), place + SEED)
     right = ta.span_hashes(prefix, place, np.minimum(place + SEED + half, offsets[own + 1]))
-    return begin, n, own, seeds[place].view(np.int64), ta.mixed(spans + shape).view(np.int64), left.view(np.int64).astype(np.int32), right.view(np.int64).astype(np.int32)
+    return begin, n, own, (place - begin).astype(np.int32), seeds[place].view(np.int64), ta.mixed(spans + shape).view(np.int64), left.view(np.int64).astype(np.int32), right.view(np.int64).astype(np.int32)
 
 
 def _find_runs(length: int):
@@ -137,12 +141,12 @@ def _texts(documents: DataFrame) -> DataFrame:
 def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     """``doc_id`` and ``spans`` (start and end byte) covered by strings of ``length`` bytes that start earlier."""
     texts = _texts(documents)
-    runs = texts.where(F.col("doc_id") != NO_ID).mapInArrow(_find_runs(length), "doc_id long, start int, n int, seed long, span long, left int, right int")
+    runs = texts.where(F.col("doc_id") != NO_ID).mapInArrow(_find_runs(length), "doc_id long, start int, n int, at int, seed long, span long, left int, right int")
     shared = runs.groupBy("seed").agg(F.count("*").alias("times")).where("times > 1").select("seed")
     again = stored(runs.join(shared, "seed"), "repeated-seeds")
     place = F.struct("doc_id", "start")
     first = stored(
-        again.groupBy("seed", "span").agg(F.min(F.struct("doc_id", "start", "n", "left", "right")).alias("first"), F.count("*").alias("times")),
+        again.groupBy("seed", "span").agg(F.min(F.struct("doc_id", "start", "n", "at", "left", "right")).alias("first"), F.count("*").alias("times")),
         "distinct-runs",
     )
     copied = first.where("times > 1").select("seed", "span", F.struct("first.doc_id", "first.start").alias("first"))
@@ -151,12 +155,18 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     )
     distinct = first.select("seed", "first.*")
 
-    def also(side: str) -> DataFrame:
-        """Distinct runs whose longer string on one side stands in another of them too."""
+    def also(side: str, skip: Column, n: Column) -> DataFrame:
+        """Windows that hold a longer string, on one side of the seed, which stands in another distinct run too."""
         common = distinct.groupBy("seed", side).agg(F.count("*").alias("times")).where("times > 1").drop("times")
-        return distinct.join(common, ["seed", side]).select("doc_id", "start", "n")
-
-    open_ = stored(also("left").union(also("right")).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs")), "open-runs")
+        return distinct.join(common, ["seed", side]).select("doc_id", (F.col("start") + skip).alias("start"), n.alias("n")).where("n > 0")
+
+    to_left = F.least(F.col("n"), F.col("at") - (_half(length) - 1))
+    to_right = F.greatest(F.lit(0), F.col("at") - (length - SEED - _half(length)))
+    open_ = stored(
+        also("left", F.lit(0), to_left).union(also("right", to_right, F.col("n") - to_right))
+        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs")),
+        "open-runs",
+    )
     windows = texts.join(open_, "doc_id").mapInArrow(_name_windows(length), "doc_id long, start int, name long")
     earliest = windows.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
     single = windows.join(earliest, "name").where(place != F.col("first")).select(
