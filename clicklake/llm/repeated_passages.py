@@ -28,7 +28,8 @@ from clicklake.llm.tables import stored, text_of
 
 SEED = 32
 _PLACE = np.uint64((1 << 24) - 1)
-RUN = ["doc_id", "start", "n", "at", "seed", "span", "left", "right"]
+#: Runs as they are shuffled: ``place`` packs start, number and position of the seed, ``sides`` the two longer strings.
+RUN = ["doc_id", "place", "seed", "span", "sides"]
 #: Stands for a missing id, so that all joins read one and the same shuffle of the texts.
 NO_ID = -(1 << 63)
 CUT = T.StructType([
@@ -62,7 +63,7 @@ def _half(length: int) -> int:
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int):
-    """Windows that agree on a position, run by run: first start, number, text, hash there, hash of all their bytes."""
+    """Windows that agree on a position, run by run: first start, number, text, place of the seed, hashes of it, of all bytes and of the longer strings."""
     prefix = ta.prefix_hashes(data)
     at = np.arange(max(0, len(data) - SEED + 1))
     seeds = ta.span_hashes(prefix, at, at + SEED)
@@ -90,10 +91,11 @@ def _find_runs(length: int):
         for batch in batches:
             for texts in ta.chunks(batch):
                 for data, offsets, t, low in _pieces(texts, length):
-                    begin, n, text, *names = _runs(data, offsets, length)
+                    begin, n, text, at, seed, span, left, right = _runs(data, offsets, length)
                     ids = texts.rows["doc_id"].take(pa.array(text + t))
-                    begin = begin - offsets[text] + low
-                    yield pa.RecordBatch.from_arrays([ids, pa.array(begin.astype(np.int32)), pa.array(n.astype(np.int32)), *map(pa.array, names)], RUN)
+                    place = (begin - offsets[text] + low) << 24 | n << 12 | at
+                    sides = left.astype(np.int64) << 32 | right.view(np.uint32)
+                    yield pa.RecordBatch.from_arrays([ids, *map(pa.array, (place, seed, span, sides))], RUN)
 
     return find
 
@@ -141,9 +143,16 @@ def _texts(documents: DataFrame) -> DataFrame:
 def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     """``doc_id`` and ``spans`` (start and end byte) covered by strings of ``length`` bytes that start earlier."""
     texts = _texts(documents)
-    runs = texts.where(F.col("doc_id") != NO_ID).mapInArrow(_find_runs(length), "doc_id long, start int, n int, at int, seed long, span long, left int, right int")
+    runs = texts.where(F.col("doc_id") != NO_ID).mapInArrow(_find_runs(length), "doc_id long, place long, seed long, span long, sides long")
     shared = runs.groupBy("seed").agg(F.count("*").alias("times")).where("times > 1").select("seed")
-    again = stored(runs.join(shared, "seed"), "repeated-seeds")
+    start, n, at = (F.shiftright("place", 24), F.shiftright("place", 12).bitwiseAND(F.lit(4095)), F.col("place").bitwiseAND(F.lit(4095)))
+    again = stored(
+        runs.join(shared, "seed").select(
+            "doc_id", "seed", "span", start.cast("int").alias("start"), n.cast("int").alias("n"), at.cast("int").alias("at"),
+            F.shiftright("sides", 32).cast("int").alias("left"), F.col("sides").bitwiseAND(F.lit(0xFFFFFFFF)).alias("right"),
+        ),
+        "repeated-seeds",
+    )
     place = F.struct("doc_id", "start")
     first = stored(
         again.groupBy("seed", "span").agg(F.min(F.struct("doc_id", "start", "n", "at", "left", "right")).alias("first"), F.count("*").alias("times")),
