@@ -6,9 +6,10 @@ Spark's grouping: equal strings share a name.  The first round names strings of
 takes the one position in each window of ``length`` bytes whose string hashes
 lowest.  Equal windows agree on it.  Positions with a unique name drop out.
 The second round names the longer strings around the remaining positions, which
-cover all windows that agree on one; where these are equal, all is settled.  The
-last round names single windows of ``length`` bytes, only where the longer
-strings differ, which is at the ends of repeated passages.
+cover all windows that agree on one; where these are equal, all is settled.  Else
+the windows part by where the position lies in them, and each part goes on only
+if the bytes that its windows have in common stand elsewhere too.  The last round
+names the single windows that are left, at the ends of repeated passages.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ from clicklake.llm.tables import stored, text_of
 
 SEED = 32
 _PLACE = np.uint64((1 << 24) - 1)
-#: Runs as they are shuffled: ``place`` packs start, number and position of the seed, ``sides`` the two longer strings.
-RUN = ["doc_id", "place", "seed", "span", "sides"]
+#: Parts of the windows that agree on a position.
+PARTS = 4
+#: Runs as they are shuffled: ``place`` packs start, number and position of the seed, ``cores`` 16 bits of each part's name.
+RUN = ["doc_id", "place", "seed", "span", "cores"]
 #: Stands for a missing id, so that all joins read one and the same shuffle of the texts.
 NO_ID = -(1 << 63)
 CUT = T.StructType([
@@ -58,17 +61,19 @@ def _pieces(texts: ta.Texts, length: int) -> Iterator[tuple[np.ndarray, np.ndarr
             yield data, np.array([0, len(data)]), t, low - a
 
 
-def _half(length: int) -> int:
-    return (length - SEED + 1) // 2
+def _parts(length: int) -> list[tuple[int, int]]:
+    """For each part: the least and, exclusive, the greatest distance of a seed from the start of its window."""
+    edges = [(length - SEED + 1) * k // PARTS for k in range(PARTS + 1)]
+    return list(zip(edges[:-1], edges[1:], strict=True))
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int):
-    """Windows that agree on a position, run by run: first start, number, text, place of the seed, hashes of it, of all bytes and of the longer strings."""
+    """Windows that agree on a position, run by run: first start, number, text, place of the seed, hashes of it, of all bytes and of the parts."""
     prefix = ta.prefix_hashes(data)
     at = np.arange(max(0, len(data) - SEED + 1))
     seeds = ta.span_hashes(prefix, at, at + SEED)
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.int32),) + (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.int32),) * 2
+        return (np.zeros(0, np.int64),) * 7
     chosen = (_lowest(seeds & ~_PLACE | at.astype(np.uint64), length - SEED + 1) & _PLACE).astype(np.int64)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(chosen)]
     starts = np.flatnonzero(at[: len(chosen)] + length <= offsets[1:][text])
@@ -78,12 +83,11 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int):
     begin, place = starts[first], chosen[first]
     spans = ta.span_hashes(prefix, begin, begin + n + length - 1)
     shape = ((place - begin) * 4096 + n).astype(np.uint64)
-    # A window has half of what it needs beyond the seed on one side of it at least.
-    half = _half(length)
-    own = text[first]
-    left = ta.span_hashes(prefix, np.maximum(place - half, offsets[own]), place + SEED)
-    right = ta.span_hashes(prefix, place, np.minimum(place + SEED + half, offsets[own + 1]))
-    return begin, n, own, (place - begin).astype(np.int32), seeds[place].view(np.int64), ta.mixed(spans + shape).view(np.int64), left.view(np.int64).astype(np.int32), right.view(np.int64).astype(np.int32)
+    own, cores = text[first], np.zeros(len(first), np.uint64)
+    for least, most in _parts(length):
+        low, high = np.maximum(place - least, offsets[own]), np.minimum(place + length + 1 - most, offsets[own + 1])
+        cores = cores << np.uint64(16) | ta.span_hashes(prefix, low, high) >> np.uint64(48)
+    return begin, n, own, place - begin, seeds[place].view(np.int64), ta.mixed(spans + shape).view(np.int64), cores.view(np.int64)
 
 
 def _find_runs(length: int):
@@ -91,11 +95,10 @@ def _find_runs(length: int):
         for batch in batches:
             for texts in ta.chunks(batch):
                 for data, offsets, t, low in _pieces(texts, length):
-                    begin, n, text, at, seed, span, left, right = _runs(data, offsets, length)
+                    begin, n, text, at, seed, span, cores = _runs(data, offsets, length)
                     ids = texts.rows["doc_id"].take(pa.array(text + t))
                     place = (begin - offsets[text] + low) << 24 | n << 12 | at
-                    sides = left.astype(np.int64) << 32 | right.view(np.uint32)
-                    yield pa.RecordBatch.from_arrays([ids, *map(pa.array, (place, seed, span, sides))], RUN)
+                    yield pa.RecordBatch.from_arrays([ids, *map(pa.array, (place, seed, span, cores))], RUN)
 
     return find
 
@@ -143,37 +146,35 @@ def _texts(documents: DataFrame) -> DataFrame:
 def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     """``doc_id`` and ``spans`` (start and end byte) covered by strings of ``length`` bytes that start earlier."""
     texts = _texts(documents)
-    runs = texts.where(F.col("doc_id") != NO_ID).mapInArrow(_find_runs(length), "doc_id long, place long, seed long, span long, sides long")
+    runs = texts.where(F.col("doc_id") != NO_ID).mapInArrow(_find_runs(length), "doc_id long, place long, seed long, span long, cores long")
     shared = runs.groupBy("seed").agg(F.count("*").alias("times")).where("times > 1").select("seed")
     start, n, at = (F.shiftright("place", 24), F.shiftright("place", 12).bitwiseAND(F.lit(4095)), F.col("place").bitwiseAND(F.lit(4095)))
     again = stored(
         runs.join(shared, "seed").select(
-            "doc_id", "seed", "span", start.cast("int").alias("start"), n.cast("int").alias("n"), at.cast("int").alias("at"),
-            F.shiftright("sides", 32).cast("int").alias("left"), F.col("sides").bitwiseAND(F.lit(0xFFFFFFFF)).alias("right"),
+            "doc_id", "seed", "span", start.cast("int").alias("start"), n.cast("int").alias("n"), at.cast("int").alias("at"), "cores"
         ),
         "repeated-seeds",
     )
     place = F.struct("doc_id", "start")
     first = stored(
-        again.groupBy("seed", "span").agg(F.min(F.struct("doc_id", "start", "n", "at", "left", "right")).alias("first"), F.count("*").alias("times")),
+        again.groupBy("seed", "span").agg(F.min(F.struct("doc_id", "start", "n", "at", "cores")).alias("first"), F.count("*").alias("times")),
         "distinct-runs",
     )
     copied = first.where("times > 1").select("seed", "span", F.struct("first.doc_id", "first.start").alias("first"))
     settled = again.join(copied, ["seed", "span"]).where(place != F.col("first")).select(
         "doc_id", F.struct("start", (F.col("start") + F.col("n") + (length - 1)).alias("end")).alias("span")
     )
-    distinct = first.select("seed", "first.*")
 
-    def also(side: str, skip: Column, n: Column) -> DataFrame:
-        """Windows that hold a longer string, on one side of the seed, which stands in another distinct run too."""
-        common = distinct.groupBy("seed", side).agg(F.count("*").alias("times")).where("times > 1").drop("times")
-        return distinct.join(common, ["seed", side]).select("doc_id", (F.col("start") + skip).alias("start"), n.alias("n")).where("n > 0")
+    def part(k: int, least: int, most: int) -> Column:
+        skip, end = F.greatest(F.lit(0), F.col("first.at") - (most - 1)), F.least("first.n", F.col("first.at") - (least - 1))
+        core = F.shiftright("first.cores", 16 * (PARTS - 1 - k)).bitwiseAND(F.lit(0xFFFF)) + (k << 16)
+        return F.struct(core.alias("core"), (F.col("first.start") + skip).alias("start"), (end - skip).alias("n"))
 
-    to_left = F.least(F.col("n"), F.col("at") - (_half(length) - 1))
-    to_right = F.greatest(F.lit(0), F.col("at") - (length - SEED - _half(length)))
+    parts = first.select("seed", "first.doc_id", F.explode(F.array(*[part(k, *p) for k, p in enumerate(_parts(length))])).alias("part"))
+    parts = parts.where("part.n > 0").select("seed", "doc_id", "part.*")
+    common = parts.groupBy("seed", "core").agg(F.count("*").alias("times")).where("times > 1").drop("times")
     open_ = stored(
-        also("left", F.lit(0), to_left).union(also("right", to_right, F.col("n") - to_right))
-        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs")),
+        parts.join(common, ["seed", "core"]).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs")),
         "open-runs",
     )
     windows = texts.join(open_, "doc_id").mapInArrow(_name_windows(length), "doc_id long, start int, name long")
