@@ -178,7 +178,7 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
         "open-runs",
     )
     windows = texts.join(open_, "doc_id").mapInArrow(_name_windows(length), "doc_id long, start int, name long")
-    earliest = windows.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    earliest = windows.groupBy("name").agg(F.min(place).alias("first"))
     single = windows.join(earliest, "name").where(place != F.col("first")).select(
         "doc_id", F.struct("start", (F.col("start") + length).alias("end")).alias("span")
     )
