@@ -26,9 +26,9 @@ def quarantine(classified: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def outcome_report(classified: DataFrame) -> DataFrame:
-    """Rows and distinct line texts per day folder and outcome."""
+    """Rows and distinct line texts per day folder and outcome; texts are told apart by their SHA-256, so none is shuffled."""
     return classified.groupBy(normalize_folder_date(F.col("folder")).alias("event_date"), "outcome").agg(
-        F.count("*").alias("lines"), F.count_distinct("line").alias("distinct_lines")
+        F.count("*").alias("lines"), F.count_distinct(F.sha2("line", 256)).alias("distinct_lines")
     )
 
 

@@ -1,5 +1,5 @@
 """Topic archive: log lines, unchanged, into day or hour folders by broker
-time, with a console copy of the same stream."""
+time, with the first lines of each micro-batch on the console."""
 
 from __future__ import annotations
 
@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from clicklake.operators import topics
-from clicklake.streaming.runner import checkpointed, with_trigger
+from clicklake.streaming.runner import checkpointed, start_foreach_batch, with_trigger
+
+SHOWN_LINES = 20
+
+
+def _show(batch: DataFrame, _batch_id: int) -> None:
+    batch.show(SHOWN_LINES, truncate=False)
 
 
 def start_archive(
@@ -31,6 +37,5 @@ def start_archive(
     name = "archive-hourly" if hourly else "archive-daily"
     queries = [with_trigger(checkpointed(writer, checkpoint_root, name), trigger).start(out_root)]
     if console:
-        tee = lines.writeStream.format("console").option("truncate", "false")
-        queries.append(with_trigger(checkpointed(tee, checkpoint_root, name + "-console"), trigger).start())
+        queries.append(start_foreach_batch(lines, _show, checkpoint_root, name + "-console", "append", trigger))
     return queries
