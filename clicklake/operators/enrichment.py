@@ -73,17 +73,19 @@ def gmv_by_category(messages: DataFrame, lookup: DataFrame, action_type: str = "
     )
 
 
-def profile_counts(messages: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Event count and last event time per (uid, category) of matched events.
+def profile_counts(messages: DataFrame, lookup: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Event count and last event time per (uid, category) of matched events, and per the columns ``by``.
 
     Works on a static or a streaming ``messages``; repeated event rows count."""
+    by = by or []
     events = messages.where(F.col("logger.uid").isNotNull()).select(
+        *by,
         F.col("logger.uid").alias("uid"),
         F.col("module.object_id").alias("object_id"),
         F.col("event_common.timestamp").alias("ts"),
     )
     matched = events.join(category_matches(lookup), "object_id")
-    return matched.groupBy("uid", "category_id").agg(
+    return matched.groupBy(*by, "uid", "category_id").agg(
         F.count("*").alias("event_count"), F.max("ts").alias("last_ts")
     )
 

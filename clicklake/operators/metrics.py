@@ -61,14 +61,15 @@ def _matched_ctr(counts: DataFrame, dims: list[str]) -> Column:
     return F.when(matched, _ratio(F.col("actions"), F.col("exposures")))
 
 
-def ctr_report(facts: DataFrame, dims: list[str]) -> DataFrame:
-    """CTR per group of ``dims`` for groups with at least one exposure row.
+def ctr_report(facts: DataFrame, dims: list[str], counts: bool = False) -> DataFrame:
+    """CTR per group of ``dims`` for groups with at least one exposure row; with ``counts`` also both distinct counts.
 
     The one-scan equivalent of joining distinct exposures (left) to distinct
     actions on ``dims``: action-only groups vanish, a group without actions
     or with a NULL key gets a NULL ratio, and the ratio may exceed 1."""
-    counts = distinct_event_counts(facts, dims).where(F.col("exposure_rows"))
-    return counts.select(*dims, _matched_ctr(counts, dims).alias("ctr"))
+    found = distinct_event_counts(facts, dims).where(F.col("exposure_rows"))
+    shown = [*dims, "exposures", "actions"] if counts else dims
+    return found.select(*shown, _matched_ctr(found, dims).alias("ctr"))
 
 
 def ctr_report_join(facts: DataFrame, dims: list[str]) -> DataFrame:

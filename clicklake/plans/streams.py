@@ -47,15 +47,15 @@ def _complete_table(df: DataFrame, out: str, ckpt: str, name: str) -> None:
 def stream_ingest_messages(spark: SparkSession, root: str) -> DataFrame:
     """Stream ingest of the event stream; returns the committed rows' report columns."""
     out, ckpt = _work(spark, "stream-ingest")
-    drain(stream_ingest.start_stream_ingest(stream_table(spark, root, "event_stream"), out, ckpt, AVAILABLE_NOW))
+    drain([stream_ingest.start_stream_ingest(stream_table(spark, root, "event_stream"), out, ckpt, AVAILABLE_NOW)])
     return ingest.summarize(stream_ingest.read_messages(spark, out))
 
 
 def stream_error_routing(spark: SparkSession, root: str) -> DataFrame:
     """Stream ingest's failed records, as routed by failure kind and arrival day."""
     out, ckpt = _work(spark, "stream-errors")
-    drain(stream_ingest.start_stream_ingest(stream_table(spark, root, "event_stream"), out, ckpt, AVAILABLE_NOW))
-    return stream_ingest.read_errors(spark, out).select("result", "event_date", "shard_id", "sequence_number", "data")
+    drain([stream_ingest.start_stream_ingest(stream_table(spark, root, "event_stream"), out, ckpt, AVAILABLE_NOW)])
+    return stream_ingest.read_errors(spark, out)
 
 
 def stream_dedup_redelivered(spark: SparkSession, root: str) -> DataFrame:
@@ -124,6 +124,16 @@ def stream_windowed_ctr(spark: SparkSession, root: str) -> DataFrame:
     return result.select("window_start", "window_end", "page", "module", "exposures", "actions", "ctr")
 
 
+def stream_windowed_ctr_final(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly CTR per page and module, each window written once when complete, late rows apart."""
+    out, ckpt = _work(spark, "windowed-ctr-final")
+    keys = windows.final_ctr_keys(stream_table(spark, root, "event_messages"))
+    store = posixpath.join(out, "keys")
+    drain([keystore.start_key_store(keys, store, ckpt, "final-ctr-keys", AVAILABLE_NOW, windows.count_rows)])
+    stored = spark.read.schema(windows.FINAL_CTR_KEY_SCHEMA + ", batch_id bigint").parquet(store)
+    return windows.emit_complete_windows(stored, posixpath.join(out, "complete"), posixpath.join(out, "late"))
+
+
 def stream_active_devices_sliding(spark: SparkSession, root: str) -> DataFrame:
     """Distinct devices in one-hour windows sliding every fifteen minutes."""
     out, ckpt = _work(spark, "sliding-devices")
@@ -200,6 +210,20 @@ FROM (SELECT time_bucket(INTERVAL 1 HOUR, make_timestamp(event_common.timestamp)
       FROM event_messages WHERE event_common.timestamp IS NOT NULL GROUP BY 1, 2, 3) g
 """
 
+STREAM_WINDOWED_CTR_FINAL_SQL = f"""
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, page, module, late, event_rows, exposures, actions,
+       CASE WHEN NOT late THEN CAST(actions AS DOUBLE) / NULLIF(exposures, 0) END AS ctr
+FROM (SELECT window_start, page, module,
+             COALESCE(received >= epoch_us(window_start) + 7200000000, false) AS late, count(*) AS event_rows,
+             count(DISTINCT CASE WHEN event_type = 'exposure' THEN uid END) AS exposures,
+             count(DISTINCT CASE WHEN event_type = 'action' THEN uid END) AS actions
+      FROM (SELECT time_bucket(INTERVAL 1 HOUR, make_timestamp(event_common.timestamp)) AS window_start,
+                   string_split(event_common.spm, '.')[1] AS page, string_split(event_common.spm, '.')[2] AS module,
+                   logger.timestamp * 1000 AS received, event_type, {_UID} AS uid
+            FROM event_messages WHERE event_common.timestamp IS NOT NULL) e
+      GROUP BY 1, 2, 3, 4) g
+"""
+
 STREAM_ACTIVE_DEVICES_SLIDING_SQL = """
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(DISTINCT device_id) AS devices
 FROM (SELECT time_bucket(INTERVAL 15 MINUTE, make_timestamp(event_common.timestamp))

@@ -5,8 +5,8 @@ current values of the keys that batch changed.  Writing a batch overwrites
 only its own folder, so replaying a micro-batch after a failure rewrites the
 same rows (idempotent).  The current view is, per (uid, category_id), the
 row of the highest batch — one grouped ``max_by``, readable by user and
-category range.  Folders can be compacted by rewriting the current view as a
-new base batch.
+category range.  :func:`compact_profiles` rewrites the current view as the base
+of a new store.  Stores of daily additions are in :mod:`clicklake.plans.profiles`.
 """
 
 from __future__ import annotations

@@ -59,8 +59,8 @@ CTR_KEY_SCHEMA = (
 DEVICE_KEY_SCHEMA = "window_start timestamp, window_end timestamp, device_id string"
 
 
-def ctr_keys(messages: DataFrame, size: str = "1 hour") -> DataFrame:
-    """Distinct-count keys of the windowed CTR: (window, page, module, type, id)."""
+def ctr_keys(messages: DataFrame, size: str = "1 hour", carry: list[str] | None = None) -> DataFrame:
+    """Distinct-count keys of the windowed CTR: (window, page, module, type, id), and the columns to ``carry``."""
     et = F.col("event_type")
     counted = et.isin(EXPOSURE, ACTION)
     spm = F.col("event_common.spm")
@@ -73,6 +73,7 @@ def ctr_keys(messages: DataFrame, size: str = "1 hour") -> DataFrame:
         spm_segment(spm, 1).alias("module"),
         F.when(counted, et).alias("t"),
         F.when(counted, message_unique_id()).alias("u"),
+        *(carry or []),
     )
 
 
@@ -87,6 +88,55 @@ def ctr_from_keys(keys: DataFrame) -> DataFrame:
     )
 
 
+FINAL_CTR_KEY_SCHEMA = CTR_KEY_SCHEMA + ", late boolean, n bigint"
+FINAL_CTR_DIMS = ["window_start", "window_end", "page", "module", "late"]
+
+
+def final_ctr_keys(messages: DataFrame, late_after: str = "1 hour") -> DataFrame:
+    """:func:`ctr_keys` with ``late``: received ``late_after`` or more after the window's end.
+
+    That depends on the row alone, so the order of reading never changes it; an unknown receipt isn't late."""
+    messages = messages.withColumn("_received", F.timestamp_millis(F.col("logger.timestamp")))
+    late = F.coalesce(F.col("_received") >= F.col("window_end") + F.expr(f"INTERVAL {late_after}"), F.lit(False))
+    return ctr_keys(messages, carry=["_received"]).select("*", late.alias("late")).drop("_received")
+
+
+def count_rows(keys: DataFrame) -> DataFrame:
+    """A micro-batch's distinct keys with how many rows each had."""
+    return keys.groupBy(*keys.columns).agg(F.count("*").alias("n"))
+
+
+def final_ctr(keys: DataFrame) -> DataFrame:
+    """Rows, exposures, actions and CTR per window, page and module, with late rows apart and without a CTR."""
+    t, u = F.col("t"), F.col("u")
+    counts = keys.groupBy(*FINAL_CTR_DIMS, "t", "u").agg(F.sum("n").alias("n")).groupBy(*FINAL_CTR_DIMS).agg(
+        F.sum("n").alias("event_rows"),
+        F.count(F.when(t == EXPOSURE, u)).alias("exposures"),
+        F.count(F.when(t == ACTION, u)).alias("actions"),
+    )
+    ratio = F.try_divide(F.col("actions").cast("double"), F.col("exposures").cast("double"))
+    return counts.withColumn("ctr", F.when(~F.col("late"), ratio))
+
+
+def emit_complete_windows(keys: DataFrame, complete_root: str, late_root: str, complete_before=None) -> DataFrame:
+    """Append the windows that are complete and not yet written; returns them, all written before, and the late counts.
+
+    A window is complete when everything received in time for it has been read: those ending by ``complete_before``
+    (a timestamp; None: the input has ended, so all are).  A written window never changes.  Late rows may always
+    follow, so their counts are an output of their own, rewritten each time."""
+    spark = keys.sparkSession
+    counts = final_ctr(keys)
+    in_time = counts.where(~F.col("late"))
+    if complete_before is not None:
+        in_time = in_time.where(F.col("window_end") <= F.lit(complete_before))
+    spark.createDataFrame([], counts.schema).write.mode("ignore").parquet(complete_root)
+    complete = spark.read.schema(counts.schema).parquet(complete_root)
+    in_time.join(complete.select("window_start").distinct(), "window_start", "left_anti").select(*counts.columns).write.mode(
+        "append").parquet(complete_root)
+    counts.where("late").write.mode("overwrite").parquet(late_root)
+    return spark.read.schema(counts.schema).parquet(complete_root).unionByName(spark.read.schema(counts.schema).parquet(late_root))
+
+
 def device_keys(messages: DataFrame, size: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
     """Distinct-count keys of sliding active devices: (window, device)."""
     dev = F.col("logger.device_id")
