@@ -6,6 +6,10 @@ and over, the two partial partitions with the largest spread become one, the
 largest shard of one joined to the smallest of the other.  Spark runs this in
 many small buckets at once; each leaves one partial partition, and these are
 again differenced, until one is left.
+
+A bucket comes out flat, so what is heavy beside a whole bucket must be offset
+before.  Such groups are dealt first, and many buckets start from an equal part
+of the shards that they leave uneven.
 """
 
 from __future__ import annotations
@@ -53,25 +57,25 @@ def difference(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[-1], slots
 
 
-def balance(groups: DataFrame, shards: int, bucket: int = 20_000) -> DataFrame:
-    """Shard of every group.  ``groups`` has distinct ``item`` longs and their ``bytes``."""
+def _merge_all(items: DataFrame, shards: int, bucket: int) -> DataFrame:
+    """``slots`` of every ``item``: the shards that its ``sums`` went to.  One item may have no number."""
 
     def merge(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("item")
-        given = np.stack(rows["sums"].to_numpy(zero_copy_only=False))
-        sums = np.zeros((len(given), shards), np.int64)
-        sums[:, : given.shape[1]] = given
+        sums = np.zeros((len(rows), shards), np.int64)
+        for row, given in zip(sums, rows["sums"].to_numpy(zero_copy_only=False), strict=True):
+            row[: len(given)] = given
         total, slots = difference(sums)
         parent = rows["parent"][0].as_py()
         return pa.table({
             "item": pa.concat_arrays([rows["item"].combine_chunks(), pa.array([parent], pa.int64())]),
-            "parent": pa.array([parent] * len(given) + [None], pa.int64()),
-            "sums": pa.array([None] * len(given) + [total], pa.list_(pa.int64())),
+            "parent": pa.array([parent] * len(rows) + [None], pa.int64()),
+            "sums": pa.array([None] * len(rows) + [total], pa.list_(pa.int64())),
             "slots": pa.array([*slots, None], pa.list_(pa.int32())),
         })
 
-    items, levels = groups.select("item", F.array("bytes").alias("sums")), []
-    n = groups.count()
+    levels: list[DataFrame] = []
+    n = items.count()
     while not levels or n > 1:
         n = max(1, math.ceil(n / bucket))
         parent = F.pmod(F.xxhash64(F.lit(len(levels)), "item"), F.lit(n))
@@ -82,7 +86,50 @@ def balance(groups: DataFrame, shards: int, bucket: int = 20_000) -> DataFrame:
     while levels:
         above = placed.select(F.col("item").alias("parent"), F.col("slots").alias("final"))
         placed = levels.pop().join(above, "parent").select("item", F.transform("slots", lambda s: F.col("final")[s]).alias("slots"))
-    return placed.select("item", F.col("slots")[0].alias("shard"))
+    return placed
+
+
+def _filled(placed: DataFrame, shards: int) -> list[int]:
+    sums = {r["shard"]: r["n"] for r in placed.groupBy("shard").agg(F.sum("bytes").alias("n")).collect()}
+    return [sums.get(k, 0) for k in range(shards)]
+
+
+def balance(groups: DataFrame, shards: int, bucket: int = 20_000) -> DataFrame:
+    """Shard of every group.  ``groups`` has distinct ``item`` longs and their ``bytes``."""
+    sums = F.array("bytes").alias("sums")
+    n, total = groups.agg(F.count("*"), F.sum("bytes")).first()
+    bucket = max(bucket, 4 * shards)  # so that heavy groups are always fewer than all
+    buckets = math.ceil(n / bucket)
+    # Above half of a bucket's mean shard, as buckets can be half full; fewer than 2 x shards x buckets groups are.
+    is_heavy = F.col("bytes") * 2 * shards * buckets > F.lit(total)
+    heavy = groups.where(is_heavy)
+    if buckets < 2 or heavy.isEmpty():
+        return _merge_all(groups.select("item", sums), shards, bucket).select("item", F.col("slots")[0].alias("shard"))
+
+    dealt = stored(groups.join(balance(heavy, shards, bucket), "item").select("item", "bytes", "shard"), "heavy-groups")
+    uneven = _filled(dealt, shards)
+    lacking = (max(uneven) * shards - sum(uneven)) / max(1, total - sum(uneven))
+    # Half of the buckets that the uneven shards don't need stay free to even out what remains.
+    fillers = buckets - max(1, int(buckets * (1 - lacking) / 2))
+    start = np.array(uneven) // fillers
+
+    def fill(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("item")
+        sums = np.zeros((len(rows) + 1, shards), np.int64)
+        sums[0], sums[1:, 0] = start, rows["bytes"].to_numpy()
+        slots = difference(sums)[1]
+        return rows.select(["item", "bytes"]).append_column("shard", pa.array(np.argsort(slots[0])[slots[1:, 0]], pa.int32()))
+
+    light = groups.where(~is_heavy).withColumn("bucket", F.pmod(F.xxhash64(F.lit(-1), "item"), F.lit(buckets)))
+    filling = light.where(F.col("bucket") < fillers).groupBy("bucket").applyInArrow(fill, "item long, bytes long, shard int")
+    dealt = stored(dealt.unionByName(filling), "filled-shards")
+    whole = groups.sparkSession.range(1).select(F.lit(None).cast("long").alias("item"), F.lit(_filled(dealt, shards)).cast("array<long>").alias("sums"))
+    merged = stored(_merge_all(light.where(F.col("bucket") >= fillers).select("item", sums).unionByName(whole), shards, bucket), "merged-groups")
+    final = merged.where("item IS NULL").select("slots")
+    return (
+        dealt.crossJoin(F.broadcast(final)).select("item", F.col("slots")[F.col("shard")].alias("shard"))
+        .unionByName(merged.where("item IS NOT NULL").select("item", F.col("slots")[0].alias("shard")))
+    )
 
 
 def shard(documents: DataFrame, shards: int = 24) -> DataFrame:
