@@ -25,12 +25,12 @@ def host(url: Column) -> Column:
     return F.when(found != "", found)
 
 
-def drop_site_boilerplate(pages: DataFrame, max_share: float = 0.1, min_pages: int = 10) -> DataFrame:
+def drop_site_boilerplate(pages: DataFrame, max_share: float = 0.1, min_pages: int = 3) -> DataFrame:
     """Pages (page_id, url, html) as text without their site's boilerplate lines.
 
     A line goes from all pages of a host when over ``max_share`` of the host's
-    pages hold it, and at least ``min_pages`` do, so small sites keep their
-    text.  A line counts once a page.  Pages without a host are never compared
+    pages hold it.  ``min_pages`` must hold it too, which only tells a repeat
+    from a line of one page or its copy.  A line counts once a page.  Pages without a host are never compared
     and keep all lines; missing and empty pages have an empty text.
 
     As each page has few lines, few lines can pass a share of the pages: the list
