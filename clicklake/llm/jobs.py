@@ -14,7 +14,8 @@ TOXIC_FROM = 0.7
 def quality_by_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text measures and the verdict of the quality rules for every document."""
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return perplexity.quality_rules(table(spark, tables_dir, "documents")).select(*first, "perplexity", "lowest_usual", "highest_usual")
+    judged = perplexity.quality_rules(table(spark, tables_dir, "documents"), labels=table(spark, tables_dir, "labels"))
+    return judged.select(*first, "perplexity", "lowest_usual", "highest_usual")
 
 
 def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklake.llm import text_arrays as ta
@@ -229,8 +229,26 @@ def _measure(texts: ta.Texts, levels: list[Level]) -> list[np.ndarray]:
     ]
 
 
+def _widths(passed: DataFrame, usual: DataFrame, labels: DataFrame, width: float) -> DataFrame:
+    """``below`` and ``above`` of each language: the quartile distances, 1 to ``width``, at which the labelled
+    low-quality documents outside exceed the good ones by most."""
+    judged = (
+        labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct()
+        .join(passed.select("doc_id", "lang", F.log("perplexity").alias("x")), "doc_id")
+        .join(F.broadcast(usual), F.col("lang").eqNullSafe(F.col("_lang")))
+    )
+    step = F.col("q")[1] - F.col("q")[0]
+
+    def best(beyond: Column) -> Column:
+        tried = [float(w) for w in np.append(np.arange(1, width, 0.5), width)]
+        gains = [F.sum(F.when(beyond > w * step, 1 - 2 * F.col("quality")).otherwise(0)) for w in tried]
+        return F.array_max(F.array(*[F.struct(gain.alias("gain"), F.lit(w).alias("width")) for gain, w in zip(gains, tried, strict=True)]))["width"]
+
+    return judged.groupBy(F.col("_lang").alias("_of")).agg(best(F.col("q")[0] - F.col("x")).alias("below"), best(F.col("x") - F.col("q")[1]).alias("above"))
+
+
 def quality_rules(
-    documents: DataFrame, min_words: int = 20, max_repeat_pct: int = 30, width: float = 6.0, min_share: float = 5e-7
+    documents: DataFrame, min_words: int = 20, max_repeat_pct: int = 30, width: float = 6.0, min_share: float = 5e-7, labels: DataFrame | None = None
 ) -> DataFrame:
     """Measures of every document and whether it is kept.
 
@@ -238,7 +256,8 @@ def quality_rules(
     over ``max_repeat_pct`` percent of them in repeated runs of eight words.
     Of the others, those go whose perplexity lies more than ``width`` quartile
     distances of its logarithm below the lower or above the upper quartile of
-    their language.
+    their language.  ``labels`` (doc_id, quality 1 or 0) narrow each of these
+    two limits, per language, to where they tell low quality from good best.
 
     Missing, empty and very short texts have no perplexity and fail by their
     word count; a missing language is a language of its own.  Repeated rows are
@@ -261,18 +280,21 @@ def quality_rules(
         .withColumn("base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))),
         "measured-documents",
     )
-    usual = (
-        measured.where(~F.col("base_failed"))
-        .groupBy("lang").agg(F.percentile_approx(F.log("perplexity"), [0.25, 0.75], 10_000).alias("q"))
-        .select(
-            F.col("lang").alias("_lang"),
-            F.exp(F.col("q")[0] - width * (F.col("q")[1] - F.col("q")[0])).alias("lowest_usual"),
-            F.exp(F.col("q")[1] + width * (F.col("q")[1] - F.col("q")[0])).alias("highest_usual"),
-        )
+    passed = measured.where(~F.col("base_failed"))
+    usual = passed.groupBy(F.col("lang").alias("_lang")).agg(F.percentile_approx(F.log("perplexity"), [0.25, 0.75], 10_000).alias("q"))
+    below = above = F.lit(width)
+    if labels is not None:
+        usual = stored(usual, "usual-perplexity")
+        usual = usual.join(_widths(passed, usual, labels, width), F.col("_lang").eqNullSafe(F.col("_of")), "left")
+        below, above = F.coalesce("below", below), F.coalesce("above", above)
+    usual = usual.select(
+        "_lang",
+        F.exp(F.col("q")[0] - below * (F.col("q")[1] - F.col("q")[0])).alias("lowest_usual"),
+        F.exp(F.col("q")[1] + above * (F.col("q")[1] - F.col("q")[0])).alias("highest_usual"),
     )
     odd = (F.col("perplexity") < F.col("lowest_usual") * (1 - 1e-9)) | (F.col("perplexity") > F.col("highest_usual") * (1 + 1e-9))
     return (
-        measured.join(usual, F.col("lang").eqNullSafe(F.col("_lang")), "left").drop("_lang")
+        measured.join(F.broadcast(usual), F.col("lang").eqNullSafe(F.col("_lang")), "left").drop("_lang")
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(odd, F.lit(False)))
     )
 
