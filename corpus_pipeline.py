@@ -7,6 +7,7 @@ with the same columns; the last adds the shard that each one goes to.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicklake.llm import decontamination, mixing, near_duplicates, sharding, toxicity
 from clicklake.llm.jobs import TOXIC_FROM
@@ -20,9 +21,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every class of near-duplicates."""
-    classes = near_duplicates.near_duplicates(docs)
-    return docs.join(classes.where("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of every class of near-duplicates: that with the smallest id, also where ids repeat or are missing."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    classes = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    classes = stored(classes.select(F.col("doc_id").alias("_row"), "class_id").join(rows.select("_row", "doc_id"), "_row"), "row-classes")
+    first = classes.groupBy("class_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row"))["_row"].alias("_row"))
+    return rows.join(classes.join(first, "_row", "left_anti").select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,3 +16,12 @@ def test_stages_take_effect(spark, sf001):
     toxic = {r.doc_id for r in table(spark, sf001, "labels").where("toxic = 1").collect()}
     # With some 400 labels to learn from, about a quarter of the toxic documents use terms that no label shows.
     assert len(left & toxic) <= len(toxic) / 3
+
+
+def test_one_document_of_each_class_stays(spark):
+    """Repeated rows and documents without an id are near-duplicates like any others; invented texts."""
+    text, other, third = (" ".join(f"{word}{i}" for i in range(60)) for word in ("river", "stone", "tree"))
+    rows = [(7, text), (7, text), (None, text), (3, text + " end"), (None, other), (None, other + " end"), (None, other), (9, third), (9, third), (9, text + " again")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text[:5]) for r in left) == [(0, "stone"), (3, "river"), (9, "tree0")]
