@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklake.llm import credentials, decontamination, licenses, mixing, near_duplicates, perplexity, repeated_passages, sharding, site_lines, toxicity
+from clicklake.llm import collocations, credentials, decontamination, licenses, mixing, near_duplicates, perplexity, ranked_search, repeated_passages, sharding, site_lines, toxicity
 from clicklake.llm.tables import table, text_of
 
 TOXIC_FROM = 0.7
@@ -72,3 +72,13 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near-duplicates and number of links of every document."""
     return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words most belong together."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return ranked_search.rank(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
