@@ -99,10 +99,10 @@ def _search(batches: Iterator[pa.RecordBatch], asked, k: int) -> Iterator[pa.Rec
     yield pa.RecordBatch.from_arrays([pa.array(best.query.astype(np.int32)), ids, pa.array(best.score.astype(np.int64))], schema=FOUND)
 
 
-def _answer(documents: DataFrame, queries: list[tuple[int, str]], k: int, length_percent: int) -> DataFrame:
-    """Best documents of the numbered texts."""
+def _answer(documents: DataFrame, queries: list[str], k: int, length_percent: int) -> DataFrame:
+    """The best documents that each task finds for the texts, by the place of these."""
     spark = documents.sparkSession
-    texts = pa.RecordBatch.from_arrays([pa.array([t for _, t in queries], pa.string())], ["text"])
+    texts = pa.RecordBatch.from_arrays([pa.array(queries, pa.string())], ["text"])
     asked = [(words.hashes, words.text + done) for words, done in _query_words(texts)]
     hashes, of = (np.concatenate(x) for x in zip(*asked, strict=True))
     vocabulary, term = np.unique(hashes, return_inverse=True)
@@ -152,16 +152,12 @@ def rank(documents: DataFrame, queries: DataFrame, k: int = 10, length_percent:
     parts = math.ceil(max(size["n"] / QUERIES, (size["chars"] or 0) / QUERY_CHARS))
     numbered = stored(asked.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, parts)))), "queries")
     ids = numbered.schema["item_id"].dataType
-    found = []
+    best = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
+    found = spark.createDataFrame([], f"item_id {ids.simpleString()}, rank int, doc_id long, score long")
     for part in range(parts):
         rows = [(r["item_id"], r["text"]) for r in numbered.where(F.col("part") == part).collect()]
         if rows:
             names = spark.createDataFrame([(i, item) for i, (item, _) in enumerate(rows)], f"query int, item_id {ids.simpleString()}")
-            found.append(_answer(documents, [(i, t) for i, (_, t) in enumerate(rows)], k, length_percent).join(names, "query").withColumn("part", F.lit(part)))
-    if not found:
-        return spark.createDataFrame([], f"item_id {ids.simpleString()}, rank int, doc_id long, score long")
-    union = found[0]
-    for more in found[1:]:
-        union = union.union(more)
-    best = Window.partitionBy("part", "query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
-    return union.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("item_id", "rank", "doc_id", "score")
+            ranked = _answer(documents, [text for _, text in rows], k, length_percent).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            found = found.union(ranked.join(names, "query").select(found.columns))
+    return found
