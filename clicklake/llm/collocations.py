@@ -244,5 +244,6 @@ def collocations(documents: DataFrame, min_count: int = 100, top: int = 2000, co
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (
         own.select("lang", readable(F.col("phrase")).alias("phrase"), "a", F.col("cut.left").alias("l"), F.col("cut.right").alias("r"), F.col("total").alias("n"), F.col("cut.score").alias("score"))
-        .withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+        .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+        .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
     )
