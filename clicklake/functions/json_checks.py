@@ -14,18 +14,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_INTEGRAL_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
-
-
 def parse_exact(text: Column) -> Column:
     """The text's one JSON value as VARIANT, or NULL when it isn't exactly one.
 
-    Spark's parser stops after the first value and ignores what follows.  As the
-    first of two elements of an array, a value with text after it breaks the array."""
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    Spark's parser stops after the first value and ignores what follows.  Here the
+    text is the first element of an array that ends with a hash of the text as its
+    second.  Text after the value moves or hides that element, or breaks the array.
+    An object with a repeated field name is no value, as either one could be meant."""
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
 
     def only(v: Column) -> Column:
-        alone = F.try_variant_get(v, "$[1]", "variant").isNotNull() & F.try_variant_get(v, "$[2]", "variant").isNull()
+        alone = (F.try_variant_get(v, "$[1]", "bigint") == mark) & F.try_variant_get(v, "$[2]", "variant").isNull()
         return F.when(alone, F.try_variant_get(v, "$[0]", "variant"))
 
     return F.get(F.transform(F.array(pair), only), F.lit(0))
@@ -42,29 +42,11 @@ def variant_kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_array(v: Column) -> Column:
-    return F.coalesce(variant_kind(v).startswith("ARRAY"), _false())
-
-
 def is_missing(v: Column) -> Column:
     """Absent (SQL NULL) or JSON null."""
     return v.isNull() | F.coalesce(F.is_variant_null(v), _false())
 
 
-def json_type_name(v: Column) -> Column:
-    """One of string, integer, decimal, boolean, null, object, array."""
-    kind = variant_kind(v)
-    return (
-        F.when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind == "VOID", "null")
-        .when(kind.isin(_INTEGRAL_KINDS), "integer")
-        .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), "decimal")
-    )
-
-
 def is_container(v: Column) -> Column:
     """True for a JSON object or array."""
     return F.coalesce(variant_kind(v).rlike("^(OBJECT|ARRAY)"), _false())

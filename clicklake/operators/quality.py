@@ -3,6 +3,11 @@ field inventory of payloads, and batch-versus-stream reconciliation."""
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +17,7 @@ from clicklake.operators import ingest
 
 RESULT_PROCESSING_FAILED = "processing-failed"
 RESULT_CONVERSION_FAILED = "format-conversion-failed"
+_COUNTED = pa.schema([("path", pa.string()), ("json_type", pa.string()), ("lines", pa.int64())])
 
 
 def unwrap_envelope(lines: DataFrame, keys: list[str]) -> DataFrame:
@@ -55,46 +61,43 @@ def classify_stream(records: DataFrame) -> DataFrame:
     )
 
 
-def field_profile(lines: DataFrame, keys: list[str], max_depth: int = 64) -> DataFrame:
+_JSON_TYPES = {str: "string", int: "integer", float: "decimal", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+
+
+def _fields(payload: str) -> set[tuple[str, str]]:
+    """Path and JSON type of every value below a payload object."""
+    found, open_values = set(), [(None, json.loads(payload))]
+    while open_values:
+        path, value = open_values.pop()
+        if isinstance(value, dict):
+            inner = [(name if path is None else f"{path}.{name}", v) for name, v in value.items()]
+        else:
+            inner = [(f"{path}[]", v) for v in value]
+        found.update((p, _JSON_TYPES[type(v)]) for p, v in inner)
+        open_values += [(p, v) for p, v in inner if isinstance(v, (dict, list))]
+    return found
+
+
+def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = Counter()
+        for payload in batch.column("payload").to_pylist():
+            counts.update(_fields(payload))
+        yield pa.RecordBatch.from_pylist([{"path": p, "json_type": t, "lines": n} for (p, t), n in counts.items()], _COUNTED)
+
+
+def field_profile(lines: DataFrame) -> DataFrame:
     """(path, json_type, lines): how many input rows show each nested field
     path with each JSON type, over payloads that are JSON objects.
 
-    The walk is level by level: each round turns every object into its
-    (name, value) pairs and every array into its elements, with built-in
-    ``explode`` over VARIANT casts.  Rows are combined to distinct
-    (row key, path, type) per level before counting, so a field repeated in
-    many array elements counts its row once.
+    Names are joined with ``.`` and array elements add ``[]``.  Built-in functions
+    can't follow a nesting of unknown depth, so each payload is walked in Python,
+    once and at any depth; tasks add up their counts before the shuffle.
     """
-    payload_text = ingest.envelope_payload_text(F.col("line"))
-    parsed = J.as_object(J.parse_exact(payload_text))
-    frontier = lines.select(F.struct(*keys).alias("row"), parsed.alias("v")).where(F.col("v").isNotNull())
-    frontier = frontier.select("row", F.lit("").alias("path"), "v")
-    seen = []
-    for _ in range(max_depth):
-        fields = frontier.select(
-            "row", "path",
-            F.explode(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("k", "child"),
-        ).select(
-            "row",
-            F.when(F.col("path") == "", F.col("k")).otherwise(F.concat(F.col("path"), F.lit("."), F.col("k"))).alias("path"),
-            F.col("child").alias("v"),
-        )
-        elements = frontier.where(J.is_array(F.col("v"))).select(
-            "row",
-            F.concat(F.col("path"), F.lit("[]")).alias("path"),
-            F.explode(F.try_variant_get(F.col("v"), "$", "array<variant>")).alias("v"),
-        )
-        level = fields.unionByName(elements).checkpoint()
-        seen.append(level.select("row", "path", J.json_type_name(F.col("v")).alias("json_type")).distinct())
-        frontier = level.where(J.is_container(F.col("v")))
-        if frontier.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"payload nesting deeper than {max_depth} levels")
-    found = seen[0]
-    for more in seen[1:]:
-        found = found.unionByName(more)
-    return found.groupBy("path", "json_type").agg(F.count("*").alias("lines"))
+    payload = ingest.envelope_payload_text(F.col("line"))
+    objects = lines.select(payload.alias("payload")).where(J.as_object(J.parse_exact(F.col("payload"))).isNotNull())
+    counted = objects.mapInArrow(_count_fields, "path string, json_type string, lines bigint")
+    return counted.groupBy("path", "json_type").agg(F.sum("lines").alias("lines"))
 
 
 def reconcile(batch_ids: DataFrame, stream_ids: DataFrame) -> DataFrame:

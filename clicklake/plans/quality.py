@@ -10,7 +10,7 @@ from clicklake import schemas
 from clicklake.functions.dates import normalize_folder_date
 from clicklake.operators import ingest, quality
 from clicklake.plans import lake as L
-from clicklake.session import ensure_checkpoint_dir, new_work_dir
+from clicklake.session import new_work_dir
 from clicklake.sources.tables import read_table
 
 RAW_KEYS = ["folder", "file_name", "line_no"]
@@ -48,8 +48,7 @@ def raw_line_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def message_field_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows showing each nested payload field path with each JSON type."""
-    ensure_checkpoint_dir(spark)
-    return quality.field_profile(raw_lines(spark, root), RAW_KEYS)
+    return quality.field_profile(raw_lines(spark, root))
 
 
 def _batch_good(spark: SparkSession, root: str) -> DataFrame:

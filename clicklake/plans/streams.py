@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklake import schemas
-from clicklake.operators import enrichment, ingest, topics
+from clicklake.operators import enrichment, ingest
 from clicklake.session import new_work_dir
 from clicklake.sources.tables import read_table, stream_table
 from clicklake.streaming import archive, keystore, profiles, replicate, windows
@@ -69,24 +69,29 @@ def stream_dedup_redelivered(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _archive(spark: SparkSession, root: str, hourly: bool) -> DataFrame:
+def _archive(spark: SparkSession, root: str, hourly: bool) -> str:
+    """Archive the log topic; returns the archive's folder."""
     out, ckpt = _work(spark, "archive")
     drain(archive.start_archive(stream_table(spark, root, "topic_records"), out, ckpt, hourly, AVAILABLE_NOW,
                                 console=not hourly))
-    # The archive holds the lines as text files; a line may itself contain
-    # newlines, so the returned rows are the archived records as the job
-    # produced them rather than a re-split of the files.
-    return topics.archive_lines(read_table(spark, root, "topic_records"), hourly=hourly)
+    return out
 
 
 def stream_archive_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Archive log-topic lines into day folders; returns (bucket, line)."""
-    return _archive(spark, root, hourly=False)
+    """Archive log-topic lines into day folders; returns the (bucket, line) that the files hold."""
+    return archive.read_archive(spark, _archive(spark, root, hourly=False))
 
 
 def stream_archive_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """Archive log-topic lines into hour folders; returns (bucket, line)."""
-    return _archive(spark, root, hourly=True)
+    """Archive log-topic lines into hour folders; returns the (bucket, line) that the files hold."""
+    return archive.read_archive(spark, _archive(spark, root, hourly=True))
+
+
+def restore_log_archive(spark: SparkSession, root: str, first: str | None = None, last: str | None = None) -> DataFrame:
+    """Archive the log topic by hour and read the hours from ``first`` to ``last`` (``yyyy-MM-dd--HH``) back:
+    every distinct record with the number of its copies."""
+    restored = archive.read_archive(spark, _archive(spark, root, hourly=True), first, last)
+    return restored.groupBy("bucket", "line").agg(F.count("*").alias("copies"))
 
 
 def stream_replicate_alarms(spark: SparkSession, root: str, jdbc_url: str | None = None) -> DataFrame:

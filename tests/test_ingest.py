@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicklake.operators import ingest, quality
-from clicklake.plans import batch, quality as quality_jobs
+from clicklake.plans import batch
 
 
 def _line(message, **envelope):
@@ -89,10 +89,18 @@ def test_day_ingest_routes_bad_lines(spark, sf001):
 
 def test_field_profile_counts_lines(spark):
     df = spark.createDataFrame(
-        [("f", "a", 1, _line({"a": 1, "b": [{"c": "x"}, {"c": None}]})), ("f", "a", 2, _line('{"a": 1.5}'))],
-        "folder string, file_name string, line_no int, line string",
+        [(_line({"a": 1, "b": [{"c": "x"}, {"c": None}]}),), (_line('{"a": 1.5}'),), (_line("[1]"),), (None,)], "line string"
     )
-    got = {(r.path, r.json_type): r.lines for r in quality_jobs.quality.field_profile(
-        df, ["folder", "file_name", "line_no"]).collect()}
+    got = {(r.path, r.json_type): r.lines for r in quality.field_profile(df).collect()}
     assert got == {("a", "integer"): 1, ("a", "decimal"): 1, ("b", "array"): 1, ("b[]", "object"): 1,
                    ("b[].c", "string"): 1, ("b[].c", "null"): 1}
+
+
+def test_field_profile_follows_any_depth_and_empty_names(spark):
+    deep = "x"
+    for _ in range(200):
+        deep = {"n": deep}
+    df = spark.createDataFrame([(_line({"": {"x": True}, "a": [[{"": 2}]], "deep": deep}),)], "line string")
+    got = {(r.path, r.json_type) for r in quality.field_profile(df).collect()}
+    assert {("", "object"), (".x", "boolean"), ("a", "array"), ("a[]", "array"), ("a[][]", "object"), ("a[][].", "integer")} <= got
+    assert (".".join(["deep"] + ["n"] * 200), "string") in got and len(got) == 6 + 201

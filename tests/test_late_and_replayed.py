@@ -9,8 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clicklake.functions.json_checks import parse_exact
-from clicklake.operators import ingest, sketches, topics
+from clicklake.operators import ingest, quality, sketches, topics
 from clicklake.operators.graphs import connected_components
+from clicklake.operators.notifications import notification_keys
 from clicklake.plans import lake
 from clicklake.schemas import EVENT_STREAM_DDL
 from clicklake.sources.tables import read_table
@@ -31,9 +32,16 @@ def test_dedup_keeps_records_of_a_lagging_shard(spark, sf001, scratch):
 
 
 def test_only_single_json_values_pass(spark):
-    cases = {'{"a":1}': True, ' {"a":[1,2]} ': True, '{"a":1} junk': False, '{"a":1}{"a":2}': False, '{"a":1},{"a":2}': False, '{"a":1}]': False, "": False, "[1,2]": True, '{"a"': False}
+    cases = {'{"a":1}': True, ' {"a":[1,2]} ': True, '{"a":1} junk': False, '{"a":1}{"a":2}': False, '{"a":1},{"a":2}': False, '{"a":1}]': False, "": False, "[1,2]": True, '{"a"': False,
+             '{"a":1},0] text': False, '{"a":1},{"a":2}] text': False, '{"a":1},0': False, '[1],0]': False, '{"a":1,"a":2}': False, "7": True}
     rows = spark.createDataFrame([(t,) for t in cases], "text string").select("text", parse_exact(F.col("text")).isNotNull().alias("ok")).collect()
     assert {r.text: r.ok for r in rows} == cases
+    closed = '{"message":{}},0] text'
+    assert ingest.classify(spark.createDataFrame([(closed,), ('{"message":"{},0] text"}',)], "line string")).where("outcome = 'ok'").count() == 0
+    assert quality.classify_stream(spark.createDataFrame([(closed.encode(), datetime(2026, 3, 1))], "data binary, approximate_arrival_ts timestamp")).first().result == "processing-failed"
+    assert topics.parse_alarms(spark.createDataFrame([("alarms", b'{"id":"x"},0] text')], "topic string, value binary")).count() == 0
+    polls = [(1, [("m", "r", '{"Records":[{"s3":{"object":{"key":"k"}}}]}' + after)]) for after in ("", ",0] text", ",{}] text")]
+    assert notification_keys(spark.createDataFrame(polls, "poll_id long, Messages array<struct<MessageId:string,ReceiptHandle:string,Body:string>>")).count() == 1
     joined = spark.createDataFrame([('{"message":"{}"} {"message":"{}"}',), ('{"message":"{} {}"}',)], "line string")
     assert [r.outcome for r in ingest.classify(joined).select("outcome").collect()] == ["bad_envelope", "bad_payload"]
 
