@@ -5,6 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
+from clicklake.plans import batch
+from clicklake.plans import lake as L
 from clicklake.sources import raw_logs, streams
 
 
@@ -19,16 +23,49 @@ def test_scan_raw_day_numbers_lines(spark, scratch):
     _write(f"{scratch}/2026/03/01/a.log", '{"message": "{}"}\nsecond\n\nfourth\n')
     _write(f"{scratch}/2026/03/01/b.log", "only")
     _write(f"{scratch}/2026/03/02/c.log", "other day\n")
-    rows = sorted(tuple(r) for r in raw_logs.scan_raw_day(spark, scratch, "2026/03/01").collect())
-    assert rows == [
+    raw_logs.scan_raw_day(spark, scratch, "2026/03/01").write.parquet(f"{scratch}/lines")
+    rows = raw_logs.with_line_numbers(spark.read.parquet(f"{scratch}/lines")).select("folder", "file_name", "line_no", "line").collect()
+    assert sorted(tuple(r) for r in rows) == [
         ("2026/03/01", "a.log", 1, '{"message": "{}"}'),
         ("2026/03/01", "a.log", 2, "second"),
         ("2026/03/01", "a.log", 3, ""),
         ("2026/03/01", "a.log", 4, "fourth"),
         ("2026/03/01", "b.log", 1, "only"),
     ]
-    plain = raw_logs.scan_raw_day(spark, scratch, "2026/03/01", with_line_numbers=False)
-    assert plain.count() == 5
+
+
+def test_many_tasks_read_and_number_one_file(spark, scratch):
+    lines = {f"{name}.log": [f"{name} {i} " + "x" * (i * 37 % 400) for i in range(n)] for name, n in (("large", 3000), ("small", 7))}
+    for name, text in lines.items():
+        _write(f"{scratch}/2026/03/01/{name}", "\n".join(text) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        scanned = raw_logs.scan_raw_day(spark, scratch, "2026/03/01")
+        assert scanned.rdd.getNumPartitions() > 8
+        scanned.write.parquet(f"{scratch}/lines")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    found = {(r.file_name, r.line_no): r.line for r in raw_logs.with_line_numbers(spark.read.parquet(f"{scratch}/lines")).collect()}
+    assert found == {(name, i + 1): line for name, text in lines.items() for i, line in enumerate(text)}
+
+
+def test_ingest_of_a_day_folder(spark, sf001, scratch):
+    """The same as from the collected lines, with the true places of the lines set aside."""
+    table = batch.read_table(spark, sf001, "raw_log_lines")
+    folder = table.agg(F.min("folder")).first()[0]
+    rows = table.where(F.col("folder") == folder).orderBy("file_name", "line_no").collect()
+    # A made-up broken line ends every file.
+    lines = {name: [r.line for r in rows if r.file_name == name] + ["{broken"] for name in {r.file_name for r in rows}}
+    for name, text in lines.items():
+        _write(f"{scratch}/{folder}/{name}", "\n".join(text))
+    got, want = batch.ingest_raw_day(spark, sf001, folder, logs=scratch), batch.ingest_raw_day(spark, sf001, folder)
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0 < want.count()
+    lake = L.new_lake(spark, "test-places")
+    L.ingest_lines(spark, lake, raw_logs.scan_raw_day(spark, scratch, folder), F.lit("2026-03-01"), "route")
+    bad = spark.read.parquet(lake.path("quarantine")).select("file_name", "line_no", "line").collect()
+    assert all(lines[r.file_name][r.line_no - 1] == r.line for r in bad)
+    assert {(name, len(text)) for name, text in lines.items()} <= {(r.file_name, r.line_no) for r in bad}
 
 
 def test_infer_payload_schema(spark, scratch):
