@@ -6,18 +6,25 @@ its folder.  Compaction writes the next generation beside the current one and th
 points the table at it in one catalog call, so a run that stops part-way leaves the
 old generation in force, and readers see the same counts throughout.  Old generations
 are left to the storage's expiry rules.  Don't write days while a compaction runs.
+
+:func:`live_profiles` is the store for a stream that never stops: it merges its
+batches as it takes them.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clicklake.operators import enrichment
 from clicklake.plans import lake as L
-from clicklake.sources.tables import read_table
+from clicklake.session import new_work_dir
+from clicklake.sources.tables import read_table, stream_table
+from clicklake.streaming.runner import drain, start_foreach_batch
+from clicklake.streaming.tiers import TieredStore
 
 COLUMNS = ["uid", "category_id", "event_count", "last_ts", "last_batch"]
 STORED = "uid string, category_id string, event_count bigint, last_ts bigint, last_batch string"
@@ -77,6 +84,57 @@ def profile_store_compaction(spark: SparkSession, root: str) -> DataFrame:
     return compact(spark, lake)
 
 
+def live_profiles(root: str) -> TieredStore:
+    """A profile store that a stream updates while it merges what came before."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("uid", "category_id").agg(F.sum(F.coalesce("event_count", F.lit(0))).alias("event_count"), F.max("last_ts").alias("last_ts"))
+
+    return TieredStore(root, "uid string, category_id string, event_count bigint, last_ts bigint", merge)
+
+
+def start_live_profiles(messages: DataFrame, lookup: DataFrame, store: TieredStore, checkpoint_root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Add every micro-batch's events per user and category to the store.  No state is kept in memory."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store.add(enrichment.profile_counts(batch, lookup), batch_id)
+
+    return start_foreach_batch(messages, add, checkpoint_root, "live-profiles", "append", trigger)
+
+
+def strongest_interests(profiles: DataFrame, k: int = 3) -> DataFrame:
+    """Each user's ``k`` categories with the most events; ties go to the later event, then to the smaller id."""
+    order = Window.partitionBy("uid").orderBy(F.desc("event_count"), F.desc_nulls_last("last_ts"), "category_id")
+    ranked = profiles.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+    return ranked.select("uid", "position", "category_id", "event_count", "last_ts")
+
+
+def live_user_interests(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Update the stored profiles from the message stream, file by file, and return each user's strongest categories."""
+    work = new_work_dir(spark, "interests")
+    store = live_profiles(f"{work}/store")
+    store.create(read_table(spark, root, "user_profiles").select("uid", "category_id", "event_count", "last_ts"))
+    messages = stream_table(spark, root, "event_messages", max_files_per_trigger=1)
+    drain([start_live_profiles(messages, read_table(spark, root, "product_categories"), store, f"{work}/checkpoints", {"availableNow": True})])
+    return strongest_interests(store.read(spark), k)
+
+
+LIVE_USER_INTERESTS_SQL = """
+WITH matched AS (
+  SELECT m.logger.uid AS uid, c.category_id, 1 AS event_count, m.event_common.timestamp AS last_ts
+  FROM event_messages m
+  JOIN (SELECT DISTINCT object_id, category_id FROM product_categories WHERE category_id IS NOT NULL) c
+    ON m.module.object_id = c.object_id
+  WHERE m.logger.uid IS NOT NULL),
+store AS (
+  SELECT uid, category_id, CAST(sum(COALESCE(event_count, 0)) AS BIGINT) AS event_count, max(last_ts) AS last_ts
+  FROM (SELECT uid, category_id, event_count, last_ts FROM user_profiles UNION ALL SELECT * FROM matched) s
+  GROUP BY uid, category_id)
+SELECT uid, CAST(position AS INTEGER) AS position, category_id, event_count, last_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY event_count DESC, last_ts DESC NULLS LAST, category_id) AS position FROM store) r
+WHERE position <= 3
+"""
+
 PROFILE_STORE_COMPACTION_SQL = """
 WITH matched AS (
   SELECT m.logger.uid AS uid, c.category_id, count(*) AS event_count, max(m.event_common.timestamp) AS last_ts,
