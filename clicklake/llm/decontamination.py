@@ -21,15 +21,18 @@ from clicklake.llm import text_arrays as ta
 from clicklake.llm.tables import stored, text_of
 
 SHINGLE = 5
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Bits of the filter that spares documents' other shingles the shuffle: 4 MB, whatever the benchmark holds.
 FILTER_BITS = 25
 _PAGE = 15
 
 
-def _shingle_lists(text: pa.Array, keep=None) -> pa.Array:
+def _shingle_lists(text: pa.Array, keep=None, shorter: tuple[int, ...] = ()) -> pa.Array:
+    """The shingles of every text and its runs of ``shorter`` numbers of words, those that ``keep`` lets through."""
     out = []
     for texts in ta.chunks(pa.RecordBatch.from_arrays([text], ["text"])):
-        found, of = ta.shingles(ta.words(texts, ta.ALNUM, fold_case=True), SHINGLE)
+        words = ta.words(texts, ta.ALNUM, fold_case=True)
+        found, of = (np.concatenate(x) for x in zip(ta.shingles(words, SHINGLE), *(ta.short_runs(words, n) for n in shorter), strict=True))
         if keep is not None:
             hit = keep(found)
             found, of = found[hit], of[hit]
@@ -40,9 +43,9 @@ def _shingle_lists(text: pa.Array, keep=None) -> pa.Array:
 def find_leaks(documents: DataFrame, benchmark: DataFrame, min_containment: float = 0.8, n_minima: int = 12) -> DataFrame:
     """Pairs of documents and benchmark items they contain, with the ``containment``.
 
-    Words are runs of letters and digits without case, shingles five of them; a
-    text of fewer words is one shingle.  Items without words, also missing ones,
-    are in no document.  Rows repeated in either table give one pair.  An item
+    Words are runs of letters and digits without case, shingles five of them.  An
+    item of fewer words is in every document that has them one after the other.
+    Items without words, also missing ones, are in no document.  Rows repeated in either table give one pair.  An item
     is missed with a chance of ``(1 - containment) ** n_minima`` at most.
     """
     spark = documents.sparkSession
@@ -56,6 +59,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_containment: floa
         .withColumn("partition", F.floor(F.log2(F.size("shingles"))).cast("int")),
         "benchmark-shingles",
     )
+    n_words = F.regexp_count(text_of(benchmark), F.lit(WORD))
+    shorter = tuple(r[0] for r in benchmark.select(n_words.alias("n")).where(F.col("n").between(1, SHINGLE - 1)).distinct().collect())
     page = F.pmod("s", F.lit(1 << FILTER_BITS))
     pages = (
         items.select(F.explode("shingles").alias("s")).select(page.alias("bit"))
@@ -72,7 +77,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_containment: floa
 
     @arrow_udf(T.ArrayType(T.LongType()))
     def held_shingles(text: pa.Array) -> pa.Array:
-        return _shingle_lists(text, listed)
+        return _shingle_lists(text, listed, shorter)
 
     held = stored(
         documents.select("doc_id", held_shingles(text_of(documents)).alias("held")).where(F.size("held") > 0), "held-shingles"

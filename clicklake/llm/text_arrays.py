@@ -144,6 +144,16 @@ def shingles(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mixed(found), of
 
 
+def short_runs(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` words, and their texts, as :func:`shingles` gives them to a text of that many words alone."""
+    n = max(0, len(w.hashes) - size + 1)
+    weights, total = powers(size)[0], np.full(n, size, np.uint64)
+    for k in range(size):
+        total += w.hashes[k : n + k] * weights[k]
+    whole = w.text[:n] == w.text[size - 1 :][:n]
+    return mixed(total[whole]), w.text[:n][whole]
+
+
 def distinct_in_text(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each hash once per text, ordered by text and hash."""
     order = np.lexsort((hashes, text))

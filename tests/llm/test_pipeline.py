@@ -25,3 +25,12 @@ def test_one_document_of_each_class_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted((r.doc_id or 0, r.text[:5]) for r in left) == [(0, "stone"), (3, "river"), (9, "tree0")]
+
+
+def test_leaks_go_whatever_their_ids(spark, scratch):
+    """Invented texts; the ids of leaking documents are missing, repeated or shared with a clean one."""
+    item = " ".join(f"question{i}" for i in range(20))
+    spark.createDataFrame([(0, item), (1, "capital of France")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, f"so {item} then"), (5, f"so {item} then"), (5, "clean"), (None, "also clean"), (6, "The capital of france is a city."), (7, None)]
+    left = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch).collect()
+    assert sorted(str(r.text) for r in left) == ["None", "also clean", "clean"]
