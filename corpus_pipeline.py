@@ -31,8 +31,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = decontamination.find_leaks(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # By their texts, as ids may be missing or repeated.
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = decontamination.find_leaks(texts, table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("_text")).distinct()
+    return docs.join(leaks, F.xxhash64(docs["text"]) == F.col("_text"), "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
