@@ -1,17 +1,20 @@
 """Documents that share most of their word shingles, by a chosen-path join.
 
-A run splits the shingle sets again and again: at each level the sets of a
-bucket part by the shingle that a fresh hash ranks first in each.  Similar sets
-mostly choose the same one and end in the same small bucket.  Each set is
-compared there with the bucket's leader by a sketch.  Runs repeat with new
-hashes until the chance to miss a pair at the threshold is below
-``1 - recall``.  The sets that the runs link, directly or by others, are then
-compared with one another by brute force on their exact shingles.
+A run splits the shingle sets by the shingles that fresh hashes rank first in
+each: similar sets mostly choose the same ones and end in the same bucket.  In a
+small bucket all sets are compared with one another, by sketches.  In a large
+one, sets like its leader are linked to it and the others split on, each in
+several ways, so that a similar pair keeps its chance to stay together however
+deep the splitting goes.  Runs repeat until the chance to miss a pair at the
+threshold is below ``1 - recall``.  The sets that the runs link, directly or by
+others, are then compared with one another by brute force on their exact
+shingles.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,10 @@ from clicklake.llm.tables import stored, text_of
 from clicklake.operators.graphs import connected_components
 
 SHINGLE = 5
+#: Shingles that sets must choose alike to meet at all in a run.
 DEPTH = 3
+#: Buckets of up to this many sets are compared by brute force.
+SMALL = 16
 #: Sets of one linked group that a task compares with as many others.
 BLOCK = 256
 
@@ -95,6 +101,49 @@ def _compare(min_similarity: float):
     return compare
 
 
+def _repeats(min_similarity: float, recall: float) -> tuple[int, int]:
+    """Ways in which a large bucket splits, and runs, for the wanted recall."""
+    branches, stays = math.ceil(1.5 / min_similarity), 1.0
+    for _ in range(200):
+        stays = 1 - (1 - min_similarity * stays) ** branches
+    return branches, math.ceil(math.log(1 - recall) / math.log(1 - min_similarity**DEPTH * stays))
+
+
+def _linked(texts: DataFrame, runs: int, branches: int, least_equal: float) -> DataFrame:
+    """Pairs ``set``, ``other`` that met in a bucket and chose a share of ``least_equal`` shingles alike."""
+    sketch = texts.select("set", "chosen")
+    equal = F.aggregate(F.zip_with("chosen", "others", lambda a, b: (a == b).cast("int")), F.lit(0), lambda s, x: s + x)
+    placed = texts.select("set", F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.xxhash64(r, F.slice("chosen", r * DEPTH + 1, DEPTH))
+    )).alias("bucket"))
+    # The chosen shingle that a bucket splits by is picked by a hash of the bucket and the branch.
+    ways = F.array(*[
+        F.xxhash64("bucket", F.lit(b), F.get("chosen", F.pmod(F.xxhash64("bucket", F.lit(b)), F.lit(runs * DEPTH)).cast("int"))) for b in range(branches)
+    ])
+    levels = []
+    while True:
+        sizes = placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("bucket", "set"), "set"))["set"].alias("leader"))
+        shared = stored(placed.join(sizes.where("size > 1"), "bucket"), "shared-buckets")
+        within = (
+            shared.where(F.col("size") <= SMALL).groupBy("bucket").agg(F.array_sort(F.collect_list("set")).alias("sets"))
+            .select("sets", F.posexplode("sets").alias("i", "set"))
+            .select("set", F.explode(F.slice("sets", F.col("i") + 2, SMALL)).alias("other")).distinct()
+        )
+        led = shared.where((F.col("size") > SMALL) & (F.col("set") != F.col("leader")))
+        met = within.withColumn("bucket", F.lit(None).cast("long")).unionByName(led.select("set", F.col("leader").alias("other"), "bucket"))
+        compared = stored(
+            met.join(sketch, "set").join(sketch.toDF("other", "others"), "other")
+            .withColumn("near", equal >= least_equal * runs * DEPTH)
+            .where("near OR bucket IS NOT NULL")
+            .select("set", "other", "near", F.when(~F.col("near"), ways).alias("ways")),
+            "compared-sketches",
+        )
+        levels.append(compared.where("near").select("set", "other"))
+        placed = compared.where("NOT near").select("set", F.explode("ways").alias("bucket"))
+        if placed.isEmpty():
+            return reduce(DataFrame.union, levels).distinct()
+
+
 def near_duplicates(documents: DataFrame, min_similarity: float = 0.8, recall: float = 0.9999) -> DataFrame:
     """``doc_id``, ``class_id`` (the smallest id of its class) and ``n_links`` of every document.
 
@@ -105,7 +154,7 @@ def near_duplicates(documents: DataFrame, min_similarity: float = 0.8, recall: f
     one shingle, and one without words has no links.  Rows that share an id are
     one document if their texts are equal, and are linked if they are near.
     """
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - min_similarity**DEPTH))
+    branches, runs = _repeats(min_similarity, recall)
     text = text_of(documents)
     chosen = stored(documents.select("doc_id", _chosen(runs)(text).alias("chosen"), F.xxhash64(text).alias("text_hash")), "chosen-shingles")
     # Sets that choose alike throughout are equal but for chance; one stands for all with the same text.
@@ -114,17 +163,7 @@ def near_duplicates(documents: DataFrame, min_similarity: float = 0.8, recall: f
         .agg(F.min("doc_id").alias("set"), F.count("*").alias("n"), F.first("chosen").alias("chosen")),
         "distinct-texts",
     )
-    paths = texts.select("set", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.xxhash64(r, F.slice("chosen", r * DEPTH + 1, DEPTH))
-    )).alias("run", "path"))
-    leaders = paths.groupBy("path").agg(F.min(F.struct(F.xxhash64("run", "set"), "set"))["set"].alias("leader"), F.count("*").alias("size")).where("size > 1")
-    pairs = paths.join(leaders, "path").where("set <> leader").select("set", "leader").distinct()
-    sketch = texts.select("set", "chosen")
-    equal = F.aggregate(F.zip_with("chosen", "other", lambda a, b: (a == b).cast("int")), F.lit(0), lambda s, x: s + x)
-    edges = (
-        pairs.join(sketch, "set").join(sketch.toDF("leader", "other"), "leader")
-        .where(equal >= (min_similarity - 0.25) * runs * DEPTH).select("set", "leader")
-    )
+    edges = _linked(texts, runs, branches, min_similarity - 0.25)
     groups = stored(connected_components(edges).toDF("set", "group"), "linked-sets")
     sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = groups.join(sizes, "group").join(texts.select("set", "n", "text_hash"), "set")
