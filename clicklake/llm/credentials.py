@@ -17,14 +17,21 @@ from pyspark.sql import functions as F
 from clicklake.llm.tables import stored, text_of
 
 _GIVEN = r"""["']?\x20*[:=]\x20*["']?"""
+_SERVICE = r"(?:https?|ftp|postgres(?:ql)?|mysql|mongodb|redis|amqps?|jdbc:[a-z]{2,20})://"
+_ACCOUNT = rf"(?i:\b(?:user(?:_?name)?|login|account|client_?id)){_GIVEN}[A-Za-z0-9_.@-]{{3,}}"
+#: Upper and lower case letters and digits mixed, whatever the length.
+_MIXED = (
+    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[a-z0-9+/_=-]*+[A-Z])(?=[A-Z0-9+/_=-]*+[a-z])[A-Za-z0-9+/_=-]{16,}+"
+)
 #: Kind, pattern (Java syntax), role within a credential, and whether it needs company.
 KINDS = [
     ("assign", rf"(?i:(password|passwd|secret|token|api_?key)){_GIVEN}([A-Za-z0-9+/_.=-]+)", "secret", False),
     ("access", r"AKIA[A-Z0-9]{16,}", "identifier", False),
     ("hex", r"[0-9a-f]{24,}", "secret", False),
-    ("identifier", rf"(?i:\b(?:user(?:_?name)?|login|account|client_?id)){_GIVEN}[A-Za-z0-9_.@-]{{3,}}", "identifier", True),
-    ("mixed", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])(?=[a-z0-9+/_=-]{0,40}[A-Z])(?=[A-Z0-9+/_=-]{0,40}[a-z])[A-Za-z0-9+/_=-]{16,}", "secret", True),
-    ("endpoint", r"(?:https?|ftp|postgres(?:ql)?|mysql|mongodb|redis|amqps?|jdbc:[a-z]{2,20})://[A-Za-z0-9._-]+(?::[0-9]+)?", "endpoint", True),
+    ("identifier", _ACCOUNT, "identifier", True),
+    # Whole addresses and account names are matched too, and then passed over: their parts are no secrets.
+    ("mixed", rf"{_SERVICE}[^\x20\x09-\x0D\"'<>]*+|{_ACCOUNT}|{_MIXED}", "secret", True),
+    ("endpoint", rf"{_SERVICE}[A-Za-z0-9._-]+(?::[0-9]+)?", "endpoint", True),
 ]
 #: An assigned value shorter than this is no secret.
 MIN_VALUE = 6
@@ -35,8 +42,11 @@ COMPLETED_BY = {"identifier": ["secret"], "secret": ["identifier", "endpoint"],
 def _matches(text: Column, kind: str, pattern: str) -> Column:
     """Lengths of all matches of a kind and of the text before each since the last one."""
     gaps = F.transform(F.split(text, pattern, -1), F.length)
-    value = (lambda m: F.length(F.regexp_extract(m, pattern, 2))) if kind == "assign" else (lambda m: F.lit(MIN_VALUE))
-    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m: F.struct(F.length(m).alias("n"), (value(m) >= MIN_VALUE).alias("ok")))
+    counts = {
+        "assign": lambda m: F.length(F.regexp_extract(m, pattern, 2)) >= MIN_VALUE,
+        "mixed": lambda m: ~m.rlike(f"^(?:{_SERVICE}|{_ACCOUNT})"),
+    }.get(kind, lambda m: F.lit(True))
+    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m: F.struct(F.length(m).alias("n"), counts(m).alias("ok")))
     pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda g, m: F.struct(g.alias("gap"), m["n"].alias("n"), m["ok"].alias("ok")))
     return F.when(text.rlike(pattern), pairs)
 
