@@ -85,8 +85,40 @@ def _train(x: list[np.ndarray], y: np.ndarray, n_terms: int, n_factors: int, epo
     return float(theta[0, 0]), theta[1:, 0], theta[1:, 1:]
 
 
+def _pair_effects(x: list[np.ndarray], y: np.ndarray, n_terms: int, least: int = 20) -> np.ndarray:
+    """For each term, by how many standard deviations its effect changes with the presence of
+    some other term, at most.  Terms with or without which fewer than ``least`` texts of either label remain are passed over."""
+    both, size = [], []
+    for label in (0, 1):
+        own, together = np.flatnonzero(y == label), np.zeros((n_terms, n_terms), np.float32)
+        for rows in np.array_split(own, len(own) // 2048 + 1):
+            held = np.zeros((len(rows), n_terms), np.float32)
+            for i, r in enumerate(rows):
+                held[i, x[r]] = 1
+            together += held.T @ held
+        both.append(together)
+        size.append(len(own))
+    strongest = np.zeros(n_terms)
+    for low in range(0, n_terms, 256):
+        given = np.arange(low, min(low + 256, n_terms))
+        change, variance, enough = 0.0, 0.0, np.ones(len(given), bool)
+        for present in (True, False):
+            n = [b[given, given] if present else s - b[given, given] for b, s in zip(both, size, strict=True)]
+            k = [b[given] if present else np.diag(b) - b[given] for b in both]
+            enough &= (n[0] >= least) & (n[1] >= least)
+            n = [np.maximum(v, 1)[:, None] for v in n]
+            share = (k[0] + k[1] + 1) / (n[0] + n[1] + 2)
+            change = change + (1 if present else -1) * (k[1] / n[1] - k[0] / n[0])
+            variance = variance + share * (1 - share) * (1 / n[0] + 1 / n[1])
+        effect = np.abs(change) / np.sqrt(variance) * enough[:, None]
+        effect[np.arange(len(given)), given] = 0
+        strongest[given] = np.maximum(strongest[given], effect.max(1))
+        strongest = np.maximum(strongest, effect.max(0))
+    return strongest
+
+
 def fit(
-    documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_terms: int = 1024,
+    documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_terms: int = 1024, max_paired: int = 2048,
     min_deviation: float = 5.0, n_factors: int = 4, epochs: int = 30,
 ) -> FactorizationMachine:
     """Learn from ``labels`` (doc_id, toxic 0 or 1) and the documents' texts.
@@ -94,6 +126,9 @@ def fit(
     At most ``max_labelled`` labelled documents are used, chosen by a hash of
     their id.  The ``max_terms`` terms that differ most between toxic and other
     documents, by ``min_deviation`` standard deviations at least, are listed.
+    So are terms that tell nothing alone but beside another: all pairs of these
+    terms and the ``max_paired`` most frequent ones are tried, and as they are
+    many, one standard deviation more is asked of them.
     Labels without an id or a value, or without a document, are left out.
     Without any usable label every score is one half.
     """
@@ -118,16 +153,22 @@ def fit(
     deviation = F.abs(of_toxic / F.lit(toxic) - (all_ - of_toxic) / F.lit(n - toxic)) / F.sqrt(
         share * (1 - share + 1 / n) * F.lit(1 / toxic + 1 / (n - toxic))
     )
-    listed = (
-        sample.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(deviation.alias("deviation"), all_.alias("n"))
-        .where((F.col("deviation") >= min_deviation) & (F.col("n") > 2))
-        .orderBy(F.desc("deviation"), "term").limit(max_terms)
-    )
-    terms = np.sort(np.array([r["term"] for r in listed.collect()] or [0], np.int64))
+    counted = sample.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(deviation.alias("deviation"), all_.alias("n")).where("n > 2")
+    alone = counted.where(F.col("deviation") >= min_deviation).orderBy(F.desc("deviation"), "term").limit(max_terms)
+    frequent = counted.orderBy(F.desc("n"), "term").limit(max_paired)
+    effects = {r["term"]: r["deviation"] if r["deviation"] >= min_deviation else 0.0 for r in alone.union(frequent).collect()} or {0: 0.0}
+    terms = np.array(sorted(effects), np.int64)
     held = F.array_sort(F.array_intersect("terms", F.lit(terms.tolist())))
     rows = sample.select("doc_id", "toxic", held.alias("terms")).toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
+    y = rows["toxic"].to_numpy().astype(float)
     x = [np.searchsorted(terms, np.array(t, np.int64)) for t in rows["terms"].to_pylist()]
-    return FactorizationMachine(terms, *_train(x, rows["toxic"].to_numpy().astype(float), len(terms), n_factors, epochs))
+    paired = _pair_effects(x, y, len(terms))
+    effect = np.maximum([effects[t] for t in terms.tolist()], np.where(paired >= min_deviation + 1, paired, 0))
+    listed = np.sort(np.argsort(-effect, kind="stable")[: min(max_terms, max(1, np.count_nonzero(effect)))])
+    place = np.full(len(terms), -1)
+    place[listed] = np.arange(len(listed))
+    x, terms = [place[t][place[t] >= 0] for t in x], terms[listed]
+    return FactorizationMachine(terms, *_train(x, y, len(terms), n_factors, epochs))
 
 
 def score(documents: DataFrame, machine: FactorizationMachine) -> Column:
