@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklake.llm import text_arrays as ta
-from clicklake.llm.tables import stored
+from clicklake.llm.tables import local, stored
 
 ORDER = 5
 BITS = 12
@@ -119,8 +119,12 @@ def _discounts(n: list[int]) -> np.ndarray:
     return np.clip([0, *own], [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.9])
 
 
-def fit(documents: DataFrame, min_share: float = 5e-7) -> dict[str | None, list[Level]]:
-    """One model per language from the n-grams of all documents."""
+def fit(documents: DataFrame, min_share: float = 2e-6) -> dict[str | None, list[Level]]:
+    """One model per language from the n-grams of all documents.
+
+    An n-gram is listed if it occurs twice and has ``min_share`` of the n-grams
+    of its order in its own language, so other languages have no say in it.
+    """
     counts = stored(
         documents.select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n")),
@@ -139,13 +143,19 @@ def fit(documents: DataFrame, min_share: float = 5e-7) -> dict[str | None, list[
 
     times = [F.count_if(F.col("n") == k).alias(f"n{k}") for k in range(1, 5)]
     totals = every.groupBy("order", "lang").agg(F.sum("n").alias("total"), *times).collect()
-    least = [1.0] + [min_share * sum(r["total"] for r in totals if r["order"] == k) for k in range(1, ORDER + 1)]
-    enough = F.col("n") >= F.lit(least)[F.col("order")]
-    grams = every.where(enough).toArrow()
-    contexts = (
+    least = F.broadcast(local(
+        documents.sparkSession, [(r["order"], r["lang"], max(2.0, min_share * r["total"])) for r in totals],
+        pa.schema([("_order", pa.int32()), ("_lang", pa.string()), ("least", pa.float64())]),
+    ))
+
+    def listed(rows: DataFrame) -> pa.Table:
+        same = (F.col("order") == F.col("_order")) & F.col("lang").eqNullSafe(F.col("_lang"))
+        return rows.join(least, same).where("n >= least").drop("_order", "_lang", "least").toArrow()
+
+    grams = listed(every)
+    contexts = listed(
         every.groupBy("order", "lang", F.shiftrightunsigned("gram", BITS).alias("gram"))
         .agg(F.sum("n").alias("n"), *times[:2], F.count_if(F.col("n") > 2).alias("n3"))
-        .where(enough).toArrow()
     )
 
     def part(rows: pa.Table, order: int, lang: str | None) -> pa.Table:
@@ -206,6 +216,8 @@ def _repeated_words(w: ta.Words, n_texts: int) -> np.ndarray:
     return np.bincount(w.text[np.cumsum(change[:-1]) > 0], minlength=n_texts)
 
 
+#: Least distance of the quartiles of log perplexity.
+LEAST_STEP = 0.01
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, perplexity double"
 
 
@@ -237,18 +249,17 @@ def _widths(passed: DataFrame, usual: DataFrame, labels: DataFrame, width: float
         .join(passed.select("doc_id", "lang", F.log("perplexity").alias("x")), "doc_id")
         .join(F.broadcast(usual), F.col("lang").eqNullSafe(F.col("_lang")))
     )
-    step = F.col("q")[1] - F.col("q")[0]
 
     def best(beyond: Column) -> Column:
         tried = [float(w) for w in np.append(np.arange(1, width, 0.5), width)]
-        gains = [F.sum(F.when(beyond > w * step, 1 - 2 * F.col("quality")).otherwise(0)) for w in tried]
+        gains = [F.sum(F.when(beyond > w * F.col("step"), 1 - 2 * F.col("quality")).otherwise(0)) for w in tried]
         return F.array_max(F.array(*[F.struct(gain.alias("gain"), F.lit(w).alias("width")) for gain, w in zip(gains, tried, strict=True)]))["width"]
 
     return judged.groupBy(F.col("_lang").alias("_of")).agg(best(F.col("q")[0] - F.col("x")).alias("below"), best(F.col("x") - F.col("q")[1]).alias("above"))
 
 
 def quality_rules(
-    documents: DataFrame, min_words: int = 20, max_repeat_pct: int = 30, width: float = 6.0, min_share: float = 5e-7, labels: DataFrame | None = None
+    documents: DataFrame, min_words: int = 20, max_repeat_pct: int = 30, width: float = 6.0, min_share: float = 2e-6, labels: DataFrame | None = None
 ) -> DataFrame:
     """Measures of every document and whether it is kept.
 
@@ -256,7 +267,8 @@ def quality_rules(
     over ``max_repeat_pct`` percent of them in repeated runs of eight words.
     Of the others, those go whose perplexity lies more than ``width`` quartile
     distances of its logarithm below the lower or above the upper quartile of
-    their language.  ``labels`` (doc_id, quality 1 or 0) narrow each of these
+    their language.  Copies count once for the quartiles, and their distance is
+    taken as ``LEAST_STEP`` at least, so that texts much alike don't bar others.  ``labels`` (doc_id, quality 1 or 0) narrow each of these
     two limits, per language, to where they tell low quality from good best.
 
     Missing, empty and very short texts have no perplexity and fail by their
@@ -281,7 +293,12 @@ def quality_rules(
         "measured-documents",
     )
     passed = measured.where(~F.col("base_failed"))
-    usual = passed.groupBy(F.col("lang").alias("_lang")).agg(F.percentile_approx(F.log("perplexity"), [0.25, 0.75], 10_000).alias("q"))
+    # Texts of equal perplexity and length are copies.
+    usual = (
+        passed.select("lang", "perplexity", "n_words", "word_chars").distinct()
+        .groupBy(F.col("lang").alias("_lang")).agg(F.percentile_approx(F.log("perplexity"), [0.25, 0.75], 10_000).alias("q"))
+        .withColumn("step", F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(LEAST_STEP)))
+    )
     below = above = F.lit(width)
     if labels is not None:
         usual = stored(usual, "usual-perplexity")
@@ -289,8 +306,8 @@ def quality_rules(
         below, above = F.coalesce("below", below), F.coalesce("above", above)
     usual = usual.select(
         "_lang",
-        F.exp(F.col("q")[0] - below * (F.col("q")[1] - F.col("q")[0])).alias("lowest_usual"),
-        F.exp(F.col("q")[1] + above * (F.col("q")[1] - F.col("q")[0])).alias("highest_usual"),
+        F.exp(F.col("q")[0] - below * F.col("step")).alias("lowest_usual"),
+        F.exp(F.col("q")[1] + above * F.col("step")).alias("highest_usual"),
     )
     odd = (F.col("perplexity") < F.col("lowest_usual") * (1 - 1e-9)) | (F.col("perplexity") > F.col("highest_usual") * (1 + 1e-9))
     return (
