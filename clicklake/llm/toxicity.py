@@ -86,8 +86,11 @@ def _train(x: list[np.ndarray], y: np.ndarray, n_terms: int, n_factors: int, epo
 
 
 def _pair_effects(x: list[np.ndarray], y: np.ndarray, n_terms: int, least: int = 20) -> np.ndarray:
-    """For each term, by how many standard deviations its effect changes with the presence of
-    some other term, at most.  Terms with or without which fewer than ``least`` texts of either label remain are passed over."""
+    """How strongly the effect of each term turns round with the presence of some other term.
+
+    That is the lesser of its two deviations, in texts with and without the other, if they are opposite.
+    A term without an effect alone has just such two, if it has any.  At least ``least`` texts of either label must be on both sides.
+    """
     both, size = [], []
     for label in (0, 1):
         own, together = np.flatnonzero(y == label), np.zeros((n_terms, n_terms), np.float32)
@@ -101,16 +104,15 @@ def _pair_effects(x: list[np.ndarray], y: np.ndarray, n_terms: int, least: int =
     strongest = np.zeros(n_terms)
     for low in range(0, n_terms, 256):
         given = np.arange(low, min(low + 256, n_terms))
-        change, variance, enough = 0.0, 0.0, np.ones(len(given), bool)
+        sides, enough = [], np.ones(len(given), bool)
         for present in (True, False):
             n = [b[given, given] if present else s - b[given, given] for b, s in zip(both, size, strict=True)]
             k = [b[given] if present else np.diag(b) - b[given] for b in both]
             enough &= (n[0] >= least) & (n[1] >= least)
             n = [np.maximum(v, 1)[:, None] for v in n]
             share = (k[0] + k[1] + 1) / (n[0] + n[1] + 2)
-            change = change + (1 if present else -1) * (k[1] / n[1] - k[0] / n[0])
-            variance = variance + share * (1 - share) * (1 / n[0] + 1 / n[1])
-        effect = np.abs(change) / np.sqrt(variance) * enough[:, None]
+            sides.append((k[1] / n[1] - k[0] / n[0]) / np.sqrt(share * (1 - share) * (1 / n[0] + 1 / n[1])))
+        effect = np.where(sides[0] * sides[1] < 0, np.minimum(*np.abs(sides)), 0) * enough[:, None]
         effect[np.arange(len(given)), given] = 0
         strongest[given] = np.maximum(strongest[given], effect.max(1))
         strongest = np.maximum(strongest, effect.max(0))
@@ -126,9 +128,8 @@ def fit(
     At most ``max_labelled`` labelled documents are used, chosen by a hash of
     their id.  The ``max_terms`` terms that differ most between toxic and other
     documents, by ``min_deviation`` standard deviations at least, are listed.
-    So are terms that tell nothing alone but beside another: all pairs of these
-    terms and the ``max_paired`` most frequent ones are tried, and as they are
-    many, one standard deviation more is asked of them.
+    So are terms that tell nothing alone but beside another, as strongly: all
+    pairs of these terms and the ``max_paired`` most frequent ones are tried.
     Labels without an id or a value, or without a document, are left out.
     Without any usable label every score is one half.
     """
@@ -163,7 +164,7 @@ def fit(
     y = rows["toxic"].to_numpy().astype(float)
     x = [np.searchsorted(terms, np.array(t, np.int64)) for t in rows["terms"].to_pylist()]
     paired = _pair_effects(x, y, len(terms))
-    effect = np.maximum([effects[t] for t in terms.tolist()], np.where(paired >= min_deviation + 1, paired, 0))
+    effect = np.maximum([effects[t] for t in terms.tolist()], np.where(paired >= min_deviation, paired, 0))
     listed = np.sort(np.argsort(-effect, kind="stable")[: min(max_terms, max(1, np.count_nonzero(effect)))])
     place = np.full(len(terms), -1)
     place[listed] = np.arange(len(listed))
