@@ -119,10 +119,14 @@ def _discounts(n: list[int]) -> np.ndarray:
     return np.clip([0, *own], [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.9])
 
 
+#: Rarer n-grams would tell a document's own text from the model's, as it learns from all documents.
+LEAST_COUNT = 12.0
+
+
 def fit(documents: DataFrame, min_share: float = 2e-6) -> dict[str | None, list[Level]]:
     """One model per language from the n-grams of all documents.
 
-    An n-gram is listed if it occurs twice and has ``min_share`` of the n-grams
+    An n-gram is listed if it occurs ``LEAST_COUNT`` times and has ``min_share`` of the n-grams
     of its order in its own language, so other languages have no say in it.
     """
     counts = stored(
@@ -144,7 +148,7 @@ def fit(documents: DataFrame, min_share: float = 2e-6) -> dict[str | None, list[
     times = [F.count_if(F.col("n") == k).alias(f"n{k}") for k in range(1, 5)]
     totals = every.groupBy("order", "lang").agg(F.sum("n").alias("total"), *times).collect()
     least = F.broadcast(local(
-        documents.sparkSession, [(r["order"], r["lang"], max(2.0, min_share * r["total"])) for r in totals],
+        documents.sparkSession, [(r["order"], r["lang"], max(LEAST_COUNT, min_share * r["total"])) for r in totals],
         pa.schema([("_order", pa.int32()), ("_lang", pa.string()), ("least", pa.float64())]),
     ))
 
