@@ -31,7 +31,7 @@ SHINGLE = 5
 #: Shingles that sets must choose alike to meet at all in a run.
 DEPTH = 3
 #: Buckets of up to this many sets are compared by brute force.
-SMALL = 16
+SMALL = 64
 #: Sets of one linked group that a task compares with as many others.
 BLOCK = 256
 
