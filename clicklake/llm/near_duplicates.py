@@ -2,7 +2,7 @@
 
 A run splits the shingle sets by the shingles that fresh hashes rank first in
 each: similar sets mostly choose the same ones and end in the same bucket.  In a
-small bucket all sets are compared with one another, by sketches.  In a large
+bucket of moderate size all sets are compared with one another, by sketches.  In a large
 one, sets like its leader are linked to it and the others split on, each in
 several ways, so that a similar pair keeps its chance to stay together however
 deep the splitting goes.  Runs repeat until the chance to miss a pair at the
@@ -30,7 +30,9 @@ from clicklake.operators.graphs import connected_components
 SHINGLE = 5
 #: Shingles that sets must choose alike to meet at all in a run.
 DEPTH = 3
-#: Buckets of up to this many sets are compared by brute force.
+#: Buckets of up to this many sets are compared by brute force; larger ones split.
+MODERATE = 1024
+#: Up to this many, their pairs are rows of a join; else one task compares them as a matrix.
 SMALL = 64
 #: Sets of one linked group that a task compares with as many others.
 BLOCK = 256
@@ -70,6 +72,16 @@ def _chosen(runs: int):
     return chosen
 
 
+def _roots(near: np.ndarray) -> np.ndarray:
+    """For each row of a matrix of links, the first one that links connect it to."""
+    n = len(near)
+    label, last = np.arange(n), None
+    while last is None or (label != last).any():
+        last = label
+        label = np.minimum(label, np.where(near, label, n).min(1, initial=n))
+    return label
+
+
 def _compare(min_similarity: float):
     """Brute force within a group, or between its two blocks."""
 
@@ -92,11 +104,20 @@ def _compare(min_similarity: float):
         if rows["i"][0].as_py() != rows["j"][0].as_py():
             near &= block[:, None] != block
         np.fill_diagonal(near, False)
-        label, last = np.arange(n), None
-        while last is None or (label != last).any():
-            last = label
-            label = np.minimum(label, np.where(near, label, n).min(1, initial=n))
-        return pa.table({"set": rows["set"], "root": rows["set"].take(pa.array(label)), "n_links": near @ rows["n"].to_numpy()})
+        return pa.table({"set": rows["set"], "root": rows["set"].take(pa.array(_roots(near))), "n_links": near @ rows["n"].to_numpy()})
+
+    return compare
+
+
+def _compare_sketches(least_equal: float):
+    """Brute force on the chosen shingles of a bucket; every set is paired with the first that it is linked to."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        chosen = rows["chosen"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        equal = np.zeros((len(rows), len(rows)), np.int16)
+        for column in chosen.T:
+            equal += column[:, None] == column
+        return pa.table({"set": rows["set"], "other": rows["set"].take(pa.array(_roots(equal >= least_equal)))})
 
     return compare
 
@@ -120,28 +141,32 @@ def _linked(texts: DataFrame, runs: int, branches: int, least_equal: float) -> D
     ways = F.array(*[
         F.xxhash64("bucket", F.lit(b), F.get("chosen", F.pmod(F.xxhash64("bucket", F.lit(b)), F.lit(runs * DEPTH)).cast("int"))) for b in range(branches)
     ])
-    levels = []
+    least_equal *= runs * DEPTH
+    moderate, links = [], []
     while True:
         sizes = placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("bucket", "set"), "set"))["set"].alias("leader"))
         shared = stored(placed.join(sizes.where("size > 1"), "bucket"), "shared-buckets")
-        within = (
-            shared.where(F.col("size") <= SMALL).groupBy("bucket").agg(F.array_sort(F.collect_list("set")).alias("sets"))
-            .select("sets", F.posexplode("sets").alias("i", "set"))
-            .select("set", F.explode(F.slice("sets", F.col("i") + 2, SMALL)).alias("other")).distinct()
-        )
-        led = shared.where((F.col("size") > SMALL) & (F.col("set") != F.col("leader")))
-        met = within.withColumn("bucket", F.lit(None).cast("long")).unionByName(led.select("set", F.col("leader").alias("other"), "bucket"))
+        moderate.append(shared.where(F.col("size") <= MODERATE))
+        led = shared.where((F.col("size") > MODERATE) & (F.col("set") != F.col("leader"))).select("bucket", "set", F.col("leader").alias("other"))
+        if led.isEmpty():
+            break
         compared = stored(
-            met.join(sketch, "set").join(sketch.toDF("other", "others"), "other")
-            .withColumn("near", equal >= least_equal * runs * DEPTH)
-            .where("near OR bucket IS NOT NULL")
+            led.join(sketch, "set").join(sketch.toDF("other", "others"), "other").withColumn("near", equal >= least_equal)
             .select("set", "other", "near", F.when(~F.col("near"), ways).alias("ways")),
-            "compared-sketches",
+            "compared-with-leaders",
         )
-        levels.append(compared.where("near").select("set", "other"))
+        links.append(compared.where("near").select("set", "other"))
         placed = compared.where("NOT near").select("set", F.explode("ways").alias("bucket"))
-        if placed.isEmpty():
-            return reduce(DataFrame.union, levels).distinct()
+    buckets = reduce(DataFrame.union, moderate)
+    pairs = (
+        buckets.where(F.col("size") <= SMALL).groupBy("bucket").agg(F.array_sort(F.collect_list("set")).alias("sets"))
+        .select("sets", F.posexplode("sets").alias("i", "set"))
+        .select("set", F.explode(F.slice("sets", F.col("i") + 2, SMALL)).alias("other")).distinct()
+    )
+    links.append(pairs.join(sketch, "set").join(sketch.toDF("other", "others"), "other").where(equal >= least_equal).select("set", "other"))
+    larger = buckets.where(F.col("size") > SMALL).select("bucket", "set").join(sketch, "set")
+    links.append(larger.groupBy("bucket").applyInArrow(_compare_sketches(least_equal), "set long, other long").where("set <> other"))
+    return stored(reduce(DataFrame.union, links).distinct(), "linked-pairs")
 
 
 def near_duplicates(documents: DataFrame, min_similarity: float = 0.8, recall: float = 0.9999) -> DataFrame:
