@@ -85,29 +85,43 @@ def _train(x: list[np.ndarray], y: np.ndarray, n_terms: int, n_factors: int, epo
     return float(theta[0, 0]), theta[1:, 0], theta[1:, 1:]
 
 
+def _places(terms: np.ndarray):
+    """The numbers of the listed terms among a text's distinct ones, ascending."""
+
+    @arrow_udf(T.ArrayType(T.ShortType()))
+    def places(found: pa.Array) -> pa.Array:
+        values, text = found.flatten().to_numpy(), np.repeat(np.arange(len(found)), found.value_lengths().to_numpy())
+        at = np.minimum(np.searchsorted(terms, values), len(terms) - 1)
+        hit = terms[at] == values
+        pairs = np.sort(text[hit] * len(terms) + at[hit])
+        return ta.lists((pairs % len(terms)).astype(np.int16), pairs // len(terms), len(found))
+
+    return places
+
+
 def _pair_effects(x: list[np.ndarray], y: np.ndarray, n_terms: int, least: int = 20) -> np.ndarray:
     """How strongly the effect of each term turns round with the presence of some other term.
 
     That is the lesser of its two deviations, in texts with and without the other, if they are opposite.
     A term without an effect alone has just such two, if it has any.  At least ``least`` texts of either label must be on both sides.
     """
-    both, size = [], []
-    for label in (0, 1):
-        own, together = np.flatnonzero(y == label), np.zeros((n_terms, n_terms), np.float32)
-        for rows in np.array_split(own, len(own) // 2048 + 1):
-            held = np.zeros((len(rows), n_terms), np.float32)
-            for i, r in enumerate(rows):
-                held[i, x[r]] = 1
-            together += held.T @ held
-        both.append(together)
-        size.append(len(own))
+    own = [np.flatnonzero(y == label) for label in (0, 1)]
+    size = [len(rows) for rows in own]
+    count = [np.bincount(np.concatenate([x[r] for r in rows]), minlength=n_terms).astype(np.float32) for rows in own]
     strongest = np.zeros(n_terms)
+    # The counts of all pairs together would take much of the driver's memory.
     for low in range(0, n_terms, 256):
         given = np.arange(low, min(low + 256, n_terms))
+        both = [np.zeros((len(given), n_terms), np.float32) for _ in own]
+        for together, rows in zip(both, own, strict=True):
+            for part in np.array_split(rows, len(rows) // 1024 + 1):
+                held = np.zeros((len(part), n_terms), np.float32)
+                held[np.repeat(np.arange(len(part)), [len(x[r]) for r in part]), np.concatenate([x[r] for r in part])] = 1
+                together += held[:, given].T @ held
         sides, enough = [], np.ones(len(given), bool)
         for present in (True, False):
-            n = [b[given, given] if present else s - b[given, given] for b, s in zip(both, size, strict=True)]
-            k = [b[given] if present else np.diag(b) - b[given] for b in both]
+            n = [c[given] if present else s - c[given] for c, s in zip(count, size, strict=True)]
+            k = [b if present else c - b for b, c in zip(both, count, strict=True)]
             enough &= (n[0] >= least) & (n[1] >= least)
             n = [np.maximum(v, 1)[:, None] for v in n]
             share = (k[0] + k[1] + 1) / (n[0] + n[1] + 2)
@@ -159,14 +173,14 @@ def fit(
     frequent = counted.orderBy(F.desc("n"), "term").limit(max_paired)
     effects = {r["term"]: r["deviation"] if r["deviation"] >= min_deviation else 0.0 for r in alone.union(frequent).collect()} or {0: 0.0}
     terms = np.array(sorted(effects), np.int64)
-    held = F.array_sort(F.array_intersect("terms", F.lit(terms.tolist())))
-    rows = sample.select("doc_id", "toxic", held.alias("terms")).toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
+    rows = sample.select("doc_id", "toxic", _places(terms)("terms").alias("terms")).toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
     y = rows["toxic"].to_numpy().astype(float)
-    x = [np.searchsorted(terms, np.array(t, np.int64)) for t in rows["terms"].to_pylist()]
+    held = rows["terms"].combine_chunks()
+    x = np.split(held.flatten().to_numpy(), np.cumsum(held.value_lengths().to_numpy())[:-1])
     paired = _pair_effects(x, y, len(terms))
     effect = np.maximum([effects[t] for t in terms.tolist()], np.where(paired >= min_deviation, paired, 0))
     listed = np.sort(np.argsort(-effect, kind="stable")[: min(max_terms, max(1, np.count_nonzero(effect)))])
-    place = np.full(len(terms), -1)
+    place = np.full(len(terms), -1, np.int16)
     place[listed] = np.arange(len(listed))
     x, terms = [place[t][place[t] >= 0] for t in x], terms[listed]
     return FactorizationMachine(terms, *_train(x, y, len(terms), n_factors, epochs))
