@@ -13,6 +13,7 @@ batches as it takes them.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -109,12 +110,17 @@ def strongest_interests(profiles: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("uid", "position", "category_id", "event_count", "last_ts")
 
 
+#: Stored messages are taken in this many batches at most: each one costs a few jobs and a pass over the categories.
+BATCHES = 16
+
+
 def live_user_interests(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    """Update the stored profiles from the message stream, file by file, and return each user's strongest categories."""
+    """Update the stored profiles from the message stream, batch by batch, and return each user's strongest categories."""
     work = new_work_dir(spark, "interests")
     store = live_profiles(f"{work}/store")
     store.create(read_table(spark, root, "user_profiles").select("uid", "category_id", "event_count", "last_ts"))
-    messages = stream_table(spark, root, "event_messages", max_files_per_trigger=1)
+    n_files = len(read_table(spark, root, "event_messages").inputFiles())
+    messages = stream_table(spark, root, "event_messages", max_files_per_trigger=max(1, math.ceil(n_files / BATCHES)))
     drain([start_live_profiles(messages, read_table(spark, root, "product_categories"), store, f"{work}/checkpoints", {"availableNow": True})])
     return strongest_interests(store.read(spark), k)
 

@@ -72,6 +72,16 @@ def test_interests_are_the_same_in_any_batches(spark, sf0001, scratch):
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0 < want.count()
 
 
+def test_many_message_files_take_few_batches(spark, sf0001, scratch, monkeypatch):
+    for name in ("user_profiles", "product_categories"):
+        read_table(spark, sf0001, name).write.parquet(f"{scratch}/{name}.parquet")
+    read_table(spark, sf0001, "event_messages").repartition(20).write.parquet(f"{scratch}/event_messages.parquet")
+    batches, add = [], TieredStore.add
+    monkeypatch.setattr(TieredStore, "add", lambda store, rows, batch_id: (batches.append(batch_id), add(store, rows, batch_id)))
+    assert_matches(profiles.live_user_interests(spark, scratch), profiles.LIVE_USER_INTERESTS_SQL, sf0001)
+    assert batches == list(range(10))
+
+
 def test_small_files_are_merged_while_ingest_goes_on(spark, sf0001, scratch):
     records = read_table(spark, sf0001, "event_stream")
     store = compaction.message_store(scratch + "/message")
