@@ -4,8 +4,8 @@ Every task turns its texts into windows of up to five words and adds up equal
 ones.  Sorted by prefix and added up again over all tasks, the windows that begin
 with a phrase lie in one range, and its count is the sum over that range.  The
 frequent phrases then form automata in which the parts of each are looked up.
-Words that are rare in their language are in no frequent phrase, so windows end
-at them.
+Two words that seldom meet in their language are in no frequent phrase together,
+so windows end between them.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +23,10 @@ from clicklake.llm.count_automata import CountAutomaton, paths, prefix_ranges
 from clicklake.llm.tables import stored, text_of
 
 LONGEST = 5
-#: Bits of the filter of frequent words that every task holds: 16 MB, however many there are.
+#: Bits of the filters of frequent words and pairs that every task holds: 16 MB, however many there are.
 FILTER_BITS = 27
+#: Pairs of words that a task collects before it adds up equal ones.
+PAIRS_AT_ONCE = 1 << 23
 _PAGE = 15
 #: Phrases looked up in the automaton that all tasks share, at most; the others are dealt into groups of about this size.
 SHARED = 50_000
@@ -92,14 +95,57 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _listed(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes the filter holds; a few others pass too."""
+    bit = hashes & np.uint64((1 << FILTER_BITS) - 1)
+    return bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+
+def _pairs(texts: ta.Texts, words: ta.Words, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each word and the next are in one piece, and a hash of both."""
+    pieces = np.concatenate([[0], np.cumsum(_ENDS_PIECE[texts.data])])
+    together = (pieces[words.ends[:-1]] == pieces[words.starts[1:]]) & (words.text[:-1] == words.text[1:])
+    return together, ta.mixed(keys[:-1] * np.uint64(3) + keys[1:])
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordBatch]:
+    """Counts of pairs of frequent words by 32 bits of their hash: pairs that share them have no less than their own count."""
+    held: list[np.ndarray] = []
+
+    def rows() -> pa.RecordBatch:
+        keys, n = np.unique(np.concatenate(held), return_counts=True)
+        held.clear()
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int32)), pa.array(n.astype(np.int32))], ["key", "n"])
+
+    for texts, words, _, keys in _words(batches):
+        together, pairs = _pairs(texts, words, keys)
+        known = _listed(frequent.value, keys)
+        held.append(pairs[together & known[:-1] & known[1:]].astype(np.uint32))
+        if sum(map(len, held)) > PAIRS_AT_ONCE:
+            yield rows()
+    if held:
+        yield rows()
+
+
+def _filter(counts: DataFrame, min_count: int) -> Broadcast:
+    """Bits of the keys that occur ``min_count`` times."""
+    bit = F.pmod(F.col("key").cast("long"), F.lit(1 << FILTER_BITS))
+    pages = (
+        counts.where(F.col("n") >= min_count).select(bit.alias("bit")).groupBy(F.shiftright("bit", _PAGE).alias("page"))
+        .agg(F.bitmap_construct_agg(F.col("bit").bitwiseAND(F.lit((1 << _PAGE) - 1))).alias("bits"))
+    )
+    bits = np.zeros((1 << (FILTER_BITS - _PAGE), 1 << (_PAGE - 3)), np.uint8)
+    for r in pages.collect():
+        bits[r["page"]] = np.frombuffer(r["bits"], np.uint8)
+    return counts.sparkSession.sparkContext.broadcast(bits.ravel())
+
+
 def _count_windows(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordBatch]:
-    """Windows of two words or more, each as long as its words are frequent and in one piece."""
+    """Windows of two words or more, each as long as every two neighbours are a frequent pair in one piece."""
     for texts, words, lang, keys in _words(batches):
-        bit = keys & np.uint64((1 << FILTER_BITS) - 1)
-        listed = frequent.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
-        pieces = np.concatenate([[0], np.cumsum(_ENDS_PIECE[texts.data])])
+        together, pairs = _pairs(texts, words, keys)
         joined = np.zeros(len(keys), bool)
-        joined[:-1] = listed[:-1] & listed[1:] & (pieces[words.ends[:-1]] == pieces[words.starts[1:]]) & (words.text[:-1] == words.text[1:])
+        joined[:-1] = together & _listed(frequent.value, pairs)
         last, going = np.arange(len(keys)), joined
         for k in range(1, LONGEST):
             last += going
@@ -208,22 +254,14 @@ def collocations(documents: DataFrame, min_count: int = 100, top: int = 2000, co
     its places or more.  Ranks go by score, then ``a``, then the phrase by its bytes.
     Missing texts are empty; rows without a language count for ``und``.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.coalesce(documents["lang"].cast("string"), F.lit("und")).alias("lang"), text_of(documents).alias("text"))
     words = stored(texts.mapInArrow(_count_words, "lang string, phrase string, key long, n long").groupBy("lang", "phrase", "key").agg(F.sum("n").alias("n")), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    bit = F.pmod("key", F.lit(1 << FILTER_BITS))
-    pages = (
-        words.where(F.col("n") >= min_count).select(bit.alias("bit")).groupBy(F.shiftright("bit", _PAGE).alias("page"))
-        .agg(F.bitmap_construct_agg(F.col("bit").bitwiseAND(F.lit((1 << _PAGE) - 1))).alias("bits"))
-    )
-    bits = np.zeros((1 << (FILTER_BITS - _PAGE), 1 << (_PAGE - 3)), np.uint8)
-    for r in pages.collect():
-        bits[r["page"]] = np.frombuffer(r["bits"], np.uint8)
-    listed = spark.sparkContext.broadcast(bits.ravel())
+    listed = _filter(words, min_count)
+    pairs = _filter(texts.mapInArrow(lambda b: _count_pairs(b, listed), "key int, n int").groupBy("key").agg(F.sum("n").alias("n")), min_count)
     counted = "lang string, phrase string, n long"
     phrases = (
-        texts.mapInArrow(lambda b: _count_windows(b, listed), counted)
+        texts.mapInArrow(lambda b: _count_windows(b, pairs), counted)
         .repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
         .mapInArrow(lambda b: _add_prefixes(b, min_count), counted)
         .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)

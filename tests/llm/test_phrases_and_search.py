@@ -6,8 +6,10 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +67,23 @@ def test_collocations(documents, rows, min_count, covered):
     assert sorted(map(tuple, found)) == sorted(expected) != []
 
 
+def test_windows_end_between_words_that_seldom_meet():
+    """Invented prose of frequent words; only ``red sea`` and ``sea shore`` are frequent pairs."""
+    rng = random.Random(3)
+    vocabulary = [f"w{i}" for i in range(40)]
+    texts = [" ".join([*rng.choices(vocabulary, k=30), "red sea shore", *rng.choices(vocabulary, k=30)]) for _ in range(60)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 60, "text": texts})
+    size = 1 << collocations.FILTER_BITS - 3
+    (pairs,) = collocations._count_pairs([batch], SimpleNamespace(value=np.full(size, 255, np.uint8)))
+    assert sum(pairs["n"].to_pylist()) == 60 * 62
+    bits = np.zeros(size, np.uint8)
+    for key, n in zip(pairs["key"].to_pylist(), pairs["n"].to_pylist(), strict=True):
+        bit = key % (1 << collocations.FILTER_BITS)
+        bits[bit >> 3] |= (n >= 60) << (bit & 7)
+    (windows,) = collocations._count_windows([batch], SimpleNamespace(value=bits))
+    assert dict(zip(windows["phrase"].to_pylist(), windows["n"].to_pylist(), strict=True)) == {"red\tsea\tshore": 60, "sea\tshore": 60}
+
+
 def test_automaton_shares_equal_states():
     """Phrases with other first words but the same continuations lead to one state."""
     labels = np.array([[a, b, 0] for a in range(1, 51) for b in (0, 7, 8, 9)], np.uint64)
